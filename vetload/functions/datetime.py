@@ -16,9 +16,9 @@ from vetload.functions.text import zero_pad
 # optional fraction of a second. Anything else, zone suffixes included, is rejected.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 # An integer with optional sign and surrounding spaces.
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 # A number with an optional decimal point and surrounding spaces.
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
 
 DEFAULT_YEAR = 2023
 DEFAULT_MONTH = 1

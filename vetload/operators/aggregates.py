@@ -139,17 +139,22 @@ def class_distribution(classified: DataFrame) -> DataFrame:
             .orderBy(F.desc("count"), F.asc(CLASS)))
 
 
+def exact_mean(c: str) -> Column:
+    """Mean as a double from the exact decimal sum; a decimal ``avg`` would round the
+    mean to six places first."""
+    return (F.sum(c).cast("double") / F.count(c).cast("double")).alias("mean_hours")
+
+
 def hours_summary(prepared: DataFrame) -> DataFrame:
     """One row: all rows, distinct hour values and mean hours (as a double)."""
     return prepared.agg(F.count(F.lit(1)).alias("n_rows"),
                         F.count_distinct(HOURS).alias("n_distinct_hours"),
-                        F.avg(HOURS).cast("double").alias("mean_hours"))
+                        exact_mean(HOURS))
 
 
 def mean_hours_by_class(prepared: DataFrame) -> DataFrame:
     """Mean hours per class (as a double), repeats included."""
-    return (prepared.where(F.col(CLASS).isNotNull()).groupBy(CLASS)
-            .agg(F.avg(HOURS).cast("double").alias("mean_hours")))
+    return prepared.where(F.col(CLASS).isNotNull()).groupBy(CLASS).agg(exact_mean(HOURS))
 
 
 def distinct_classes(classified: DataFrame) -> DataFrame:
