@@ -17,6 +17,7 @@ from vetload.plans import reports as R
 from vetload.plans.extracts import sales_extract, sales_extract_params, stays_extract
 from vetload.plans.prepare import prepare_sales
 from vetload.session import work_dir
+from vetload.sources.exports import read_matrix
 from vetload.sources.saved_query import run_saved_query
 from vetload.sources.snapshots import read_snapshot, write_snapshot
 from vetload.sources.tables import SALES_TABLES, STAY_TABLES, read_tables, table_path
@@ -97,8 +98,7 @@ def _matrices_long(spark: SparkSession, datasets: dict[str, str], fmt: str) -> D
     """Written matrices read back and unpivoted to ``dataset, Centro, Periodo, valor``."""
     parts = []
     for name, path in sorted(datasets.items()):
-        m = (spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-             if fmt == "csv" else spark.read.parquet(path))
+        m = read_matrix(spark, path, fmt)
         periods = [c for c in m.columns if c != CENTRE]
         if not periods:
             continue

@@ -57,12 +57,22 @@ def csv_names(classes: list[str], stamp: str) -> dict[str, tuple[str, str]]:
     return out
 
 
+def read_matrix(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read back a matrix written by :func:`write_matrix` (CSV cells come back as text)."""
+    if fmt == "csv":
+        return (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return spark.read.parquet(path)
+
+
 def write_matrix(matrix: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write one matrix as a single Snappy Parquet file, or a CSV file with a header and
     no index column, into the folder ``path``."""
     writer = matrix.coalesce(1).write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        # Spark's CSV writer trims values unless told not to; centre codes keep their spaces.
+        (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(path))
     elif fmt == "parquet":
         writer.option("compression", "snappy").parquet(path)
     else:
