@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
-from vetload.functions.text import zero_pad
-
 # Text accepted as a wall-clock timestamp: yyyy-MM-dd, a space or T, HH:mm:ss and an
 # optional fraction of a second. Anything else, zone suffixes included, is rejected.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -31,20 +29,17 @@ def _col(c: Column | str) -> Column:
 
 
 def format_date(c: Column | str) -> Column:
-    """A date or timestamp as ``dd-MM-yyyy``; the time of day is ignored."""
+    """A date or timestamp as ``dd-MM-yyyy``; the time of day is ignored. NULL stays NULL."""
     c = _col(c)
-    return F.concat(zero_pad(F.dayofmonth(c), 2), F.lit("-"), zero_pad(F.month(c), 2),
-                    F.lit("-"), zero_pad(F.year(c), 4))
+    return F.when(c.isNotNull(), F.format_string("%02d-%02d-%04d", F.dayofmonth(c), F.month(c), F.year(c)))
 
 
 def format_timestamp(c: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` on a 24-hour clock, fraction dropped."""
     c = _col(c)
-    return F.concat(
-        zero_pad(F.year(c), 4), F.lit("-"), zero_pad(F.month(c), 2), F.lit("-"),
-        zero_pad(F.dayofmonth(c), 2), F.lit(" "), zero_pad(F.hour(c), 2), F.lit(":"),
-        zero_pad(F.minute(c), 2), F.lit(":"), zero_pad(F.second(c), 2),
-    )
+    return F.when(c.isNotNull(), F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.second(c)))
 
 
 def round_to_minute(c: Column | str) -> Column:

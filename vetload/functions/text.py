@@ -75,15 +75,10 @@ def document_label(kind: Column | str, series: Column | str, number: Column | st
     return F.concat(_col(kind), F.lit(" "), _col(series), F.lit("/"), _col(number).cast("string"))
 
 
-def zero_pad(c: Column | str, width: int) -> Column:
-    """Decimal digits of an integer, left-padded with zeros to at least ``width``."""
-    text = _col(c).cast("string")
-    return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
-
-
 def period_label(year: Column | str, month: Column | str) -> Column:
     """``YYYY-MM`` from a year and a month; NULL when either is NULL."""
-    return F.concat(zero_pad(year, 4), F.lit("-"), zero_pad(month, 2))
+    y, m = _col(year), _col(month)
+    return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d-%02d", y, m))
 
 
 def output_name(label: Column | str, suffix: str) -> Column:

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from vetload.functions.text import parse_money, period_label
 from vetload.operators.validate import resolve_centre, resolve_measure
@@ -100,6 +99,34 @@ def periods_of(long_table: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def period_cells(long_table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key with a ``period -> sum`` map for each value column (named after it).
+
+    The maps hold at most one entry per month, so rows stay small; this replaces a
+    pivot, whose per-value aggregate expressions are slow to plan and run.
+    """
+    sums = long_table.groupBy(*keys, PERIOD).agg(*[F.sum(v).alias(v) for v in values])
+    return sums.groupBy(*keys).agg(*[
+        F.map_from_entries(F.collect_list(F.struct(F.col(PERIOD), F.col(v)))).alias(v) for v in values])
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def matrix_from_cells(cells: DataFrame, value: str, periods: Sequence[str], value_type,
+                      index: str = CENTRE) -> DataFrame:
+    """Project a ``period -> sum`` map column into one column per period, 0 when absent."""
+    zero = f"CAST(0 AS {value_type.simpleString()})"
+    exprs = [_quote(index)] + [
+        f"coalesce({_quote(value)}[{_text_literal(p)}], {zero}) AS {_quote(p)}" for p in periods]
+    return cells.selectExpr(*exprs)
+
+
 def period_pivot(long_table: DataFrame, value: str = COUNT, periods: Sequence[str] | None = None,
                  index: str = CENTRE) -> DataFrame:
     """Turn a monthly table into a centre x period matrix of sums, 0 in empty cells.
@@ -116,10 +143,8 @@ def period_pivot(long_table: DataFrame, value: str = COUNT, periods: Sequence[st
     if not periods:
         return long_table
     value_type = long_table.schema[value].dataType
-    wide = long_table.groupBy(index).pivot(PERIOD, list(periods)).agg(F.sum(value))
-    zero = F.lit(0).cast(value_type) if isinstance(value_type, DecimalType) else F.lit(0)
-    return (wide.select(F.col(index), *[F.coalesce(F.col(p), zero).alias(p) for p in periods])
-            .orderBy(index))
+    cells = period_cells(long_table, [index], [value])
+    return matrix_from_cells(cells, value, periods, value_type, index).orderBy(index)
 
 
 def sort_monthly(monthly: DataFrame) -> DataFrame:

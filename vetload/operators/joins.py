@@ -51,6 +51,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def row_counts_below(tables: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """For each table, whether it has at most ``max_rows`` rows; one job for all of them.
+
+    Each table contributes at most ``max_rows + 1`` rows to the count.
+    """
+    parts = [df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("t"), "count")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["t"]: r["count"] <= max_rows for r in union.collect()}
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check proved it small, else leave it to shuffle."""
+    return F.broadcast(df) if small else df
+
+
 def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                            buckets: int = 1024, spread_by: Iterable[str] | None = None) -> DataFrame:
     """Left join on one key where many left keys are NULL.

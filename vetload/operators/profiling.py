@@ -1,9 +1,13 @@
 """Column profiles, schema narrowing and value samples.
 
-A profile is one aggregate pass: every column's count, NULL count, minimum, maximum
-and distinct count are computed together, then the single result row is reshaped to
-one row per column on the executors. The approximate profile uses HyperLogLog++
-sketches, which merge across partitions without shuffling the values.
+A profile turns each row into one ``(column, text, number)`` entry per column and
+runs a single aggregation grouped by column name. Exact distinct counts then shuffle
+only distinct ``(column, value)`` pairs, after map-side de-duplication, so the work is
+spread by value rather than piled onto one task; the approximate profile replaces
+that with HyperLogLog++ sketches, which merge without shuffling the values at all.
+Numbers keep numeric order through a decimal copy of the value; text keeps binary
+order. (A single wide aggregate of four functions per column would be simpler, but
+its generated code outgrows the JIT limits on wide tables and runs interpreted.)
 """
 
 from __future__ import annotations
@@ -12,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
     IntegralType,
     LongType,
+    NumericType,
     ShortType,
     StringType,
+    StructField,
+    StructType,
 )
 
 # Text columns whose distinct values are fewer than this share of the rows are
@@ -27,39 +35,54 @@ LOW_CARDINALITY_RATIO = 0.5
 # Relative standard deviation of the approximate distinct counts: about 2% of runs
 # stray beyond 2%, and virtually none beyond 5%.
 APPROX_RSD = 0.01
+# Exact numeric image of integers and decimals up to 28 integer digits, used to order numbers.
+_NUMERIC_ORDER = DecimalType(38, 10)
 
 PROFILE_FIELDS = ("column_name", "data_type", "n_rows", "n_null", "min_value", "max_value")
 
 
+def _entries(df: DataFrame) -> DataFrame:
+    entries = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (IntegralType, DecimalType)):
+            num = c.try_cast(_NUMERIC_ORDER)
+        elif isinstance(f.dataType, NumericType):
+            num = c.cast("double").try_cast(_NUMERIC_ORDER)
+        else:
+            num = F.lit(None).cast(_NUMERIC_ORDER)
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("txt"),
+                                num.alias("num")))
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
 def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(c).alias(f"__nn{i}"),
-            F.min(c).cast("string").alias(f"__min{i}"),
-            F.max(c).cast("string").alias(f"__max{i}"),
-            (F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)).alias(f"__nd{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, f in enumerate(fields):
-        is_text = isinstance(f.dataType, StringType)
-        nd = F.col(f"__nd{i}").cast("long")
-        low = (F.lit(is_text) & (F.col("__rows") > 0)
-               & (nd.cast("double") / F.col("__rows").cast("double") < F.lit(LOW_CARDINALITY_RATIO)))
-        entries.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("__rows").cast("long").alias("n_rows"),
-            (F.col("__rows") - F.col(f"__nn{i}")).cast("long").alias("n_null"),
-            F.col(f"__min{i}").alias("min_value"),
-            F.col(f"__max{i}").alias("max_value"),
-            nd.alias("n_distinct"),
-            F.coalesce(low, F.lit(False)).alias("low_cardinality"),
-        ))
-    return wide.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    if not fields:
+        return df.sparkSession.createDataFrame([], StructType([StructField(n, StringType()) for n in PROFILE_FIELDS]))
+    distinct = F.approx_count_distinct("txt", rsd) if approx else F.count_distinct("txt")
+    stats = _entries(df).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("txt").alias("n_present"),
+        F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
+        F.min_by("txt", "num").alias("min_num"), F.max_by("txt", "num").alias("max_num"),
+        distinct.cast("long").alias("n_distinct"))
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, NumericType),
+          isinstance(f.dataType, StringType)) for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string, numeric boolean, is_text boolean")
+    # An empty table has no entries; its columns still get a row each, with zero rows.
+    out = F.broadcast(meta).join(stats, "column_name", "left")
+    n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
+    low = (F.col("is_text") & (n_rows > 0)
+           & (F.col("n_distinct").cast("double") / n_rows.cast("double") < F.lit(LOW_CARDINALITY_RATIO)))
+    return out.select(
+        "column_name", "data_type", n_rows.alias("n_rows"),
+        (n_rows - F.coalesce(F.col("n_present"), F.lit(0))).cast("long").alias("n_null"),
+        F.when(F.col("numeric"), F.col("min_num")).otherwise(F.col("min_txt")).alias("min_value"),
+        F.when(F.col("numeric"), F.col("max_num")).otherwise(F.col("max_txt")).alias("max_value"),
+        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        F.coalesce(low, F.lit(False)).alias("low_cardinality"),
+        "position").orderBy("position").drop("position")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -44,10 +44,12 @@ from vetload.operators.joins import (
     SECTION_LEVEL,
     SUBFAMILY_LEVEL,
     bounded_broadcast,
+    broadcast_if,
     group_names,
     join_stay_lookups,
     left_join_spread_nulls,
     product_lines,
+    row_counts_below,
 )
 from vetload.operators.rules import ward_type
 
@@ -65,7 +67,8 @@ STAYS_COLUMNS = ("NumeroAnimal", "DataEntrada", "DataSaida", "Unidade", "Zona",
 
 def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group: DataFrame,
                        section_keywords: Iterable[str] = SECTION_KEYWORDS,
-                       family_keywords: Iterable[str] = FAMILY_KEYWORDS) -> DataFrame:
+                       family_keywords: Iterable[str] = FAMILY_KEYWORDS,
+                       groups_small: bool | None = None) -> DataFrame:
     """Price rows of clinical products, with everything the fact needs from the catalogue.
 
     A product is clinical when its section name contains a section keyword or its family
@@ -74,7 +77,8 @@ def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group:
     ``Produto``, ``Secao``, ``Familia``, ``SubFamilia`` and ``PrecoLista``, the chosen
     list price (membership price for ``Clube`` products).
     """
-    groups = bounded_broadcast(product_group.select("Id", "Nivel", "Descricao"))
+    groups = product_group.select("Id", "Nivel", "Descricao")
+    groups = bounded_broadcast(groups) if groups_small is None else broadcast_if(groups, groups_small)
     sections = group_names(groups, SECTION_LEVEL, "IdSeccao", "Secao")
     families = group_names(groups, FAMILY_LEVEL, "IdFamilia", "Familia")
     subfamilies = group_names(groups, SUBFAMILY_LEVEL, "IdSubFamilia", "SubFamilia")
@@ -94,9 +98,10 @@ def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group:
 
 
 def _enriched_headers(headers: DataFrame, company: DataFrame, client: DataFrame,
-                      animal: DataFrame) -> DataFrame:
+                      animal: DataFrame, company_small: bool) -> DataFrame:
     """Filtered headers with centre code, client fields and the header's animal if known."""
-    comp = bounded_broadcast(company.select(F.col("Id").alias("IdEmpresa"), F.col("Sigla").alias("Centro")))
+    comp = broadcast_if(company.select(F.col("Id").alias("IdEmpresa"), F.col("Sigla").alias("Centro")),
+                        company_small)
     cli = client.select(F.col("Numero").alias("NumeroCliente"), F.col("CEP").alias("CepCliente"),
                         F.col("BairroMorada").alias("BairroCliente"))
     known_animals = animal.select(F.col("Numero").alias("NumeroAnimal"),
@@ -110,18 +115,22 @@ def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
                 section_keywords: Iterable[str], family_keywords: Iterable[str]) -> DataFrame:
     """Joined, unprojected rows of the extract: one per (header, product line) pair whose
     price row at the header's centre is a clinical product."""
-    catalogue = bounded_broadcast(clinical_catalogue(
+    # One job proves the catalogue tables small; the catalogue has at most as many rows
+    # as price_list, so its bound follows.
+    small = row_counts_below({n: tables[n] for n in ("price_list", "product", "product_group", "company")})
+    catalogue_small = small["price_list"] and small["product"]
+    catalogue = broadcast_if(clinical_catalogue(
         tables["price_list"], tables["product"], tables["product_group"],
-        section_keywords, family_keywords))
-    clinical_products = catalogue.select("NumeroProduto").distinct()
+        section_keywords, family_keywords, groups_small=small["product_group"]), catalogue_small)
+    clinical_products = broadcast_if(catalogue.select("NumeroProduto").distinct(), catalogue_small)
 
     hdr = _enriched_headers(
         headers.select("Id", "Documento", "Serie", "Numero", "Data", "DataCriacao", "NumeroCliente",
                        "NumeroAnimal", "IdEmpresa", "IdCentro"),
-        tables["company"], tables["client"], tables["animal"])
+        tables["company"], tables["client"], tables["animal"], small["company"])
 
     lines = (product_lines(tables["doc_line"])
-             .join(F.broadcast(clinical_products), on="NumeroProduto", how="left_semi")
+             .join(clinical_products, on="NumeroProduto", how="left_semi")
              .select(F.col("IdCabecalhoDocumentoVenda").alias("Id"), "NumeroProduto",
                      F.col("NumeroAnimal").alias("NumeroAnimalLinha"), "IdLinhaCarrinhoVendas",
                      "Quantidade", "PV", "ValorTotal", "SubTotalDescontos"))

@@ -30,6 +30,8 @@ from vetload.operators.aggregates import (
     HOURS_TOTAL,
     PERIOD,
     class_slice,
+    matrix_from_cells,
+    period_cells,
     workload_totals,
 )
 from vetload.operators.validate import REQUIRED_FOR_CLASSES, require_columns
@@ -44,7 +46,7 @@ from vetload.sources.exports import (
     csv_names,
     dataset_names,
     run_folder_name,
-    write_matrix,
+    write_matrices,
 )
 from vetload.sources.snapshots import path_exists, read_latest_snapshot, read_snapshot, write_snapshot
 
@@ -76,15 +78,6 @@ class ReportRun:
     datasets: dict[str, str] = field(default_factory=dict)
 
 
-def _pivot_all(long_table: DataFrame, keys: list[str], value: str, periods: list[str]) -> DataFrame:
-    wide = long_table.groupBy(*keys).pivot(PERIOD, periods).agg(F.sum(value))
-    return wide
-
-
-def _zero(dtype) -> F.Column:
-    return F.lit(0).cast(dtype)
-
-
 def write_class_matrices(long_report: DataFrame, run_dir: str, fmt: str = "parquet",
                          stamp: str | None = None) -> dict[str, str]:
     """Write a count and an hours matrix per class from a per-class long report.
@@ -103,41 +96,33 @@ def write_class_matrices(long_report: DataFrame, run_dir: str, fmt: str = "parqu
         names = csv_names(classes, stamp or dt.datetime.now().strftime("%Y%m%d_%H%M%S"))
     else:
         names = dataset_names(classes)
-    all_periods = sorted({p for ps in by_class.values() for p in ps})
-    written: dict[str, str] = {}
     if not classes:
-        return written
+        return {}
     types = {f.name: f.dataType for f in long_report.schema.fields}
-    for value, pick in ((COUNT, 0), (HOURS_TOTAL, 1)):
-        wide = _pivot_all(long_report, [CLASS, CENTRE], value, all_periods).cache()
-        try:
+    cells = period_cells(long_report, [CLASS, CENTRE], [COUNT, HOURS_TOTAL]).cache()
+    try:
+        matrices: dict[str, DataFrame] = {}
+        for value, pick in ((COUNT, 0), (HOURS_TOTAL, 1)):
             for label in classes:
-                periods = sorted(by_class[label])
-                matrix = (wide.where(F.col(CLASS) == label)
-                          .select(CENTRE, *[F.coalesce(F.col(p), _zero(types[value])).alias(p) for p in periods])
-                          .orderBy(CENTRE))
-                name = names[label][pick]
-                written[name] = write_matrix(matrix, f"{run_dir.rstrip('/')}/{name}", fmt)
-        finally:
-            wide.unpersist()
-    return written
+                matrices[names[label][pick]] = matrix_from_cells(
+                    cells.where(F.col(CLASS) == label), value, sorted(by_class[label]), types[value])
+        return write_matrices(matrices, run_dir, fmt)
+    finally:
+        cells.unpersist()
 
 
 def write_overall_matrices(long_overall: DataFrame, run_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Write ``Contagem_por_Periodo`` and ``Horas_por_Periodo`` from an overall long report."""
     periods = sorted(r[0] for r in long_overall.select(PERIOD).distinct().collect() if r[0] is not None)
     types = {f.name: f.dataType for f in long_overall.schema.fields}
-    written = {}
+    cells = period_cells(long_overall, [CENTRE], [COUNT, HOURS_TOTAL])
+    matrices = {}
     for value, name in ((COUNT, OVERALL_COUNT_NAME), (HOURS_TOTAL, OVERALL_HOURS_NAME)):
         if periods:
-            wide = _pivot_all(long_overall, [CENTRE], value, periods)
-            matrix = wide.select(CENTRE, *[F.coalesce(F.col(p), _zero(types[value])).alias(p)
-                                           for p in periods]).orderBy(CENTRE)
+            matrices[name] = matrix_from_cells(cells, value, periods, types[value])
         else:
-            matrix = long_overall.select(CENTRE).limit(0)
-        suffix = ".csv" if fmt == "csv" else ""
-        written[name] = write_matrix(matrix, f"{run_dir.rstrip('/')}/{name}{suffix}", fmt)
-    return written
+            matrices[name] = long_overall.select(CENTRE).limit(0)
+    return write_matrices(matrices, run_dir, fmt, suffix=".csv" if fmt == "csv" else "")
 
 
 def report_from_prepared(spark: SparkSession, prepared: DataFrame, output_root: str,

@@ -7,6 +7,7 @@ the input size; each is written as a single file.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -65,10 +66,25 @@ def read_matrix(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_matrices(matrices: dict[str, DataFrame], run_dir: str, fmt: str = "parquet",
+                   suffix: str = "", parallelism: int = 8) -> dict[str, str]:
+    """Write several small matrices concurrently (one Spark job each, submitted from a
+    thread pool so that their tasks share the cluster); return name -> path."""
+    paths = {name: f"{run_dir.rstrip('/')}/{name}{suffix}" for name in matrices}
+    if not matrices:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(matrices))) as pool:
+        futures = [pool.submit(write_matrix, m, paths[name], fmt) for name, m in matrices.items()]
+        for f in futures:
+            f.result()
+    return paths
+
+
 def write_matrix(matrix: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Write one matrix as a single Snappy Parquet file, or a CSV file with a header and
     no index column, into the folder ``path``."""
-    writer = matrix.coalesce(1).write.mode("errorifexists")
+    # A matrix is a few dozen rows: one task sorts and writes it, with no range sampling.
+    writer = matrix.coalesce(1).sortWithinPartitions(matrix.columns[0]).write.mode("errorifexists")
     if fmt == "csv":
         # Spark's CSV writer trims values unless told not to; centre codes keep their spaces.
         (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")

@@ -86,7 +86,10 @@ def make_batch_writer(tables: dict[str, DataFrame], snapshot_path: str,
             existing = _existing_rows(spark, data_path, months, batch_id)
             fresh = new_rows(facts.select(*SALES_FACT_COLUMNS, MONTH_PARTITION), existing,
                              SALES_FACT_COLUMNS + (MONTH_PARTITION,))
+            # Rebalance by month: each month's new rows land in few files, and adaptive
+            # execution splits a month that is unusually large instead of giving it one task.
             (fresh.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("long"))
+             .hint("rebalance", MONTH_PARTITION)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("compression", "snappy")
              .partitionBy(MONTH_PARTITION, BATCH_PARTITION).parquet(data_path))
