@@ -27,3 +27,25 @@ def test_report_reads_the_fact_once(spark, small_dir):
     assert plan.count("invoice_snapshot.parquet") == 1
     assert "PythonUDF" not in plan
     assert "ReadSchema: struct<Centro:string,DataCriacao:string,Secao:string,Familia:string>" in plan
+
+
+def test_null_keys_are_spread_in_shuffle_joins(spark, small_dir):
+    # with automatic broadcasts off (as for tables too big to broadcast) the lookup
+    # joins shuffle on the key and the spread column together
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = sales_extract(read_tables(spark, small_dir), as_of=dt.datetime(2027, 1, 1))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    for key in ("IdLinhaCarrinhoVendas", "NumeroCliente", "NumeroAnimal"):
+        assert f"SortMergeJoin [{key}#" in plan
+        line = next(ln for ln in plan.splitlines() if f"SortMergeJoin [{key}#" in ln)
+        assert "__spread" in line.split("]")[0]

@@ -82,7 +82,10 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, rig
     spread = F.when(F.col(left_key).isNull(),
                     F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))).otherwise(F.lit(0))
     lhs = left.withColumn(_SPREAD, spread.cast("long"))
-    rhs = right.withColumnRenamed(right_key, left_key).withColumn(_SPREAD, F.lit(0).cast("long"))
+    # The right side's 0 is computed from its key: a literal 0 would be propagated into
+    # a join filter by the optimizer, dropping the spread column from the shuffle keys.
+    rhs = right.withColumnRenamed(right_key, left_key)
+    rhs = rhs.withColumn(_SPREAD, (F.col(left_key) * F.lit(0)).cast("long"))
     return lhs.join(rhs, on=[left_key, _SPREAD], how="left").drop(_SPREAD)
 
 

@@ -68,7 +68,7 @@ STAYS_COLUMNS = ("NumeroAnimal", "DataEntrada", "DataSaida", "Unidade", "Zona",
 def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group: DataFrame,
                        section_keywords: Iterable[str] = SECTION_KEYWORDS,
                        family_keywords: Iterable[str] = FAMILY_KEYWORDS,
-                       groups_small: bool | None = None) -> DataFrame:
+                       groups_small: bool | None = None, products_small: bool = False) -> DataFrame:
     """Price rows of clinical products, with everything the fact needs from the catalogue.
 
     A product is clinical when its section name contains a section keyword or its family
@@ -91,7 +91,7 @@ def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group:
                 .where(F.coalesce(contains_any("Secao", section_keywords), F.lit(False))
                        | F.coalesce(contains_any("Familia", family_keywords), F.lit(False))))
     return (price_list.select("NumeroProduto", "IdCentro", "Pvp1", "Pvp4")
-            .join(products, on="NumeroProduto", how="inner")
+            .join(broadcast_if(products, products_small), on="NumeroProduto", how="inner")
             .withColumn("PrecoLista", list_price("Produto", "Pvp1", "Pvp4"))
             .select("NumeroProduto", "IdCentro", "CodProduto", "Produto", "Secao", "Familia",
                     "SubFamilia", "PrecoLista"))
@@ -121,7 +121,8 @@ def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
     catalogue_small = small["price_list"] and small["product"]
     catalogue = broadcast_if(clinical_catalogue(
         tables["price_list"], tables["product"], tables["product_group"],
-        section_keywords, family_keywords, groups_small=small["product_group"]), catalogue_small)
+        section_keywords, family_keywords, groups_small=small["product_group"],
+        products_small=small["product"]), catalogue_small)
     clinical_products = broadcast_if(catalogue.select("NumeroProduto").distinct(), catalogue_small)
 
     hdr = _enriched_headers(
