@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vetload.operators.aggregates import CENTRE, PERIOD, class_slice
 from vetload.plans import reports as R
 from vetload.plans.extracts import sales_extract, sales_extract_params, stays_extract
+from vetload.plans.indicators import late_entries, sales_value_report, stay_occupancy
 from vetload.plans.prepare import prepare_sales
 from vetload.session import work_dir
 from vetload.sources.exports import read_matrix
@@ -153,3 +154,20 @@ def streamed_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_workload_stream(spark, tables_dir, f"{base}/totals", f"{base}/checkpoint")
     query.awaitTermination()
     return read_latest_totals(spark, f"{base}/totals")
+
+
+def hospital_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays, animals, open stays and nights per centre, ward type and admission month."""
+    t = read_tables(spark, tables_dir, STAY_TABLES)
+    return stay_occupancy(t["stay"], t["company"], t["ward"])
+
+
+def late_invoice_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per centre and month, and those entered more than a week late."""
+    t = read_tables(spark, tables_dir, ("doc_header", "company"))
+    return late_entries(t["doc_header"], t["company"])
+
+
+def sales_value_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale value, list value and discounts per class, centre and month of the prepared extract."""
+    return sales_value_report(prepared_sales(spark, tables_dir))

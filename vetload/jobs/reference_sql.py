@@ -273,6 +273,33 @@ HOSPITAL_STAYS_SQL = f"""SELECT NumeroAnimal, DataEntrada, DataSaida, Unidade, Z
 ORDER BY DataEntrada DESC NULLS LAST"""
 
 
+HOSPITAL_OCCUPANCY_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (NumeroAnimal, DataEntrada, DataSaida, IdCentro, IdZona) * FROM stay),
+j AS (SELECT * FROM ({_STAYS.replace('FROM stay s', 'FROM s')}))
+SELECT Unidade, TipoZona, CAST(year(DataEntrada) AS INTEGER) AS Ano, CAST(month(DataEntrada) AS INTEGER) AS Mes,
+       CAST(year(DataEntrada) AS VARCHAR) || '-' || lpad(CAST(month(DataEntrada) AS VARCHAR), 2, '0') AS Periodo,
+       CAST(count(*) AS BIGINT) AS n_stays, CAST(count(DISTINCT NumeroAnimal) AS BIGINT) AS n_animals,
+       CAST(count(*) FILTER (WHERE DataSaida IS NULL) AS BIGINT) AS n_open,
+       CAST(count(*) FILTER (WHERE DataSaida < DataEntrada) AS BIGINT) AS n_invalid,
+       CAST(coalesce(sum(date_diff('day', CAST(DataEntrada AS DATE), CAST(DataSaida AS DATE)))
+                     FILTER (WHERE DataSaida >= DataEntrada), 0) AS BIGINT) AS nights
+FROM j WHERE DataEntrada IS NOT NULL
+GROUP BY Unidade, TipoZona, year(DataEntrada), month(DataEntrada)"""
+
+LATE_INVOICE_ENTRIES_SQL = """
+WITH d AS (
+    SELECT e.Sigla AS Centro, h.Data, date_sub('microsecond', h.Data, h.DataCriacao) AS lag
+    FROM doc_header h LEFT JOIN company e ON e.Id = h.IdEmpresa
+    WHERE upper(rtrim(h.Documento)) = 'FAT' AND upper(rtrim(h.Estado)) <> 'A'
+)
+SELECT Centro, CAST(year(Data) AS INTEGER) AS Ano, CAST(month(Data) AS INTEGER) AS Mes,
+       CAST(year(Data) AS VARCHAR) || '-' || lpad(CAST(month(Data) AS VARCHAR), 2, '0') AS Periodo,
+       CAST(count(*) AS BIGINT) AS n_documents,
+       CAST(count(*) FILTER (WHERE lag > 7 * 86400000000) AS BIGINT) AS n_late,
+       CAST(floor(max(lag) / 86400000000) AS BIGINT) AS max_lag_days
+FROM d GROUP BY Centro, year(Data), month(Data)"""
+
+
 def _plans_sql(name: str) -> str:
     return resources.files("vetload.plans").joinpath(name).read_text(encoding="utf-8")
 
@@ -358,6 +385,17 @@ FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
 GROUP BY Classificacao, Centro, Ano, Mes"""
 
 
+def sales_value_by_class_sql() -> str:
+    """Sale value, list value and discounts of the prepared sales extract."""
+    return f"""WITH {_prepared_sales_cte()}
+SELECT Classificacao, Centro, Ano, Mes, {_PERIOD} AS Periodo, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(coalesce(sum(coalesce(ValorVenda, 0)), 0) AS DECIMAL(28, 2)) AS sale_value,
+       CAST(coalesce(sum(ValorTotal), 0) AS DECIMAL(38, 5)) AS list_value,
+       CAST(coalesce(sum(DescontoRS), 0) AS DECIMAL(28, 2)) AS discount
+FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
+GROUP BY Classificacao, Centro, Ano, Mes"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Reference SQL by job name, for the jobs whose result plain SQL states."""
     return {
@@ -424,4 +462,7 @@ def oracle_statements() -> dict[str, str]:
         "sales_overall_report": sales_overall_report_sql(),
         "imaging_slice": imaging_slice_sql(),
         "sales_extract_by_dates_and_report": sales_by_dates_class_report_sql(),
+        "hospital_occupancy": HOSPITAL_OCCUPANCY_SQL,
+        "late_invoice_entries": LATE_INVOICE_ENTRIES_SQL,
+        "sales_value_by_class": sales_value_by_class_sql(),
     }
