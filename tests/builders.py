@@ -21,12 +21,12 @@ def edge_tables(spark):
         (13, "Seccao", "Geral"), (20, "Familia", "Consulta"), (21, "Familia", "Exames"),
         (22, "Familia", "Cirurgia"), (30, "SubFamilia", "Sub")])
     product = frame(spark, "product", [
-        (1001, "C1", "Consulta Clube", 13, 20, 30),
-        (2001, "R1", "Raio X", 11, 21, 30),
-        (3001, "A1", "Anestesia geral", 12, 21, 30),
-        (4001, "K1", "Cirurgia cardiaca", 10, 22, 30),
-        (5001, "N1", "Sem preco", 11, 21, 30),
-        (6001, "O1", "Vacina", 13, 21, 30)])
+        (1001, "CON-1", "Consulta Clube", 13, 20, 30),
+        (2001, "RX-1", "Raio X", 11, 21, 30),
+        (3001, "ANE-1", "Anestesia geral", 12, 21, 30),
+        (4001, "CIR-1", "Cirurgia cardiaca", 10, 22, 30),
+        (5001, "NP-1", "Sem preco", 11, 21, 30),
+        (6001, "VAC-1", "Vacina", 13, 21, 30)])
     price = frame(spark, "price_list", [
         (1001, 1, D("100.00"), D("80.00")), (2001, 1, D("50.00"), None), (3001, 1, D("70.00"), None),
         (4001, 1, D("900.00"), None), (6001, 1, D("30.00"), None), (1001, 2, D("110.00"), D("90.00"))])

@@ -9,11 +9,11 @@ from vetload.plans.extracts import PARAM_FACT_COLUMNS, SALES_FACT_COLUMNS, sales
 AS_OF = dt.datetime(2024, 6, 10, 12, 0)
 
 
-def p1(spark):
+def plain_rows(spark):
     return [r.asDict() for r in sales_extract(edge_tables(spark), as_of=AS_OF).collect()]
 
 
-def p2(spark):
+def param_rows(spark):
     return [r.asDict() for r in sales_extract_params(edge_tables(spark), end=dt.date(2024, 6, 10)).collect()]
 
 
@@ -28,7 +28,7 @@ def test_columns(spark):
 
 
 def test_document_filters(spark):
-    rows = p1(spark)
+    rows = plain_rows(spark)
     labels = docs(rows)
     # annulled (2), NULL state (3), not an invoice (4), future (9), before start (10) are dropped
     for n in (2, 3, 4, 9, 10):
@@ -40,26 +40,26 @@ def test_document_filters(spark):
 
 
 def test_price_and_product_rules(spark):
-    rows = [r for r in p1(spark) if r["Documento"] == "FAT A/1"]
+    rows = [r for r in plain_rows(spark) if r["Documento"] == "FAT A/1"]
     products = sorted(r["CodProduto"] for r in rows)
     # 3001 (anaesthesia section, exams family) is not clinical; 5001 has no price at the
     # centre; 6001 is neither; 2001 twice on the invoice counts once; 4001 matches twice, once
-    assert products == ["C1", "K1", "R1"]
-    club = next(r for r in rows if r["CodProduto"] == "C1")
+    assert products == ["CIR-1", "CON-1", "RX-1"]
+    club = next(r for r in rows if r["CodProduto"] == "CON-1")
     assert club["PVP1"] == Decimal("80.00") and club["ValorTotal"] == Decimal("160.00000")
     assert club["DataExecucao"] == "2023-03-01 11:00:00"
     assert club["DataCriacao"] == "2023-03-01 10:00:05" and club["DtDocumento"] == "01-03-2023"
-    surgery = next(r for r in rows if r["CodProduto"] == "K1")
+    surgery = next(r for r in rows if r["CodProduto"] == "CIR-1")
     assert surgery["ValorVenda"] is None and surgery["Secao"] == "Cardiologia"
 
 
 def test_company_code_from_company_price_from_centre(spark):
-    row = next(r for r in p1(spark) if r["Documento"] == "FAT A/6")
+    row = next(r for r in plain_rows(spark) if r["Documento"] == "FAT A/6")
     assert row["Centro"] == "BL" and row["PVP1"] == Decimal("80.00")
 
 
 def test_null_series_gives_null_label_and_unknown_animal_falls_back(spark):
-    rows = p1(spark)
+    rows = plain_rows(spark)
     assert any(r["Documento"] is None for r in rows)
     row8 = next(r for r in rows if r["Documento"] == "FAT A/8")
     assert row8["IdAnimal"] == 200
@@ -68,27 +68,27 @@ def test_null_series_gives_null_label_and_unknown_animal_falls_back(spark):
 
 
 def test_same_minute_invoices(spark):
-    first = [r for r in p1(spark) if r["Documento"] in ("FAT B/11", "FAT B/12")]
+    first = [r for r in plain_rows(spark) if r["Documento"] in ("FAT B/11", "FAT B/12")]
     assert len(first) == 2
-    second = [r for r in p2(spark) if r["IdCliente"] == 1]
+    second = [r for r in param_rows(spark) if r["IdCliente"] == 1]
     assert len(second) == 1
     assert second[0]["DataCriacao"] == dt.datetime(2023, 3, 1, 10, 0)
 
 
 def test_anaesthesia_kept_only_by_parameterised_extract(spark):
-    assert not any(r["CodProduto"] == "A1" for r in p1(spark))
-    assert any(r["CodProduto"] == "A1" for r in p2(spark))
+    assert not any(r["CodProduto"] == "ANE-1" for r in plain_rows(spark))
+    assert any(r["CodProduto"] == "ANE-1" for r in param_rows(spark))
 
 
 def test_end_date_is_midnight(spark):
-    assert "FAT C/13" in docs(p1(spark))
-    assert not any(r["DtDocumento"] == "10-06-2024" for r in p2(spark))
+    assert "FAT C/13" in docs(plain_rows(spark))
+    assert not any(r["DtDocumento"] == "10-06-2024" for r in param_rows(spark))
 
 
 def test_creation_rounding_changes_month(spark):
-    row = next(r for r in p2(spark) if r["DtDocumento"] == "31-01-2023")
+    row = next(r for r in param_rows(spark) if r["DtDocumento"] == "31-01-2023")
     assert row["DataCriacao"] == dt.datetime(2023, 2, 1, 0, 0)
-    first = next(r for r in p1(spark) if r["Documento"] == "FAT C/14")
+    first = next(r for r in plain_rows(spark) if r["Documento"] == "FAT C/14")
     assert first["DataCriacao"] == "2023-01-31 23:59:45"
 
 

@@ -396,8 +396,8 @@ FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
 GROUP BY Classificacao, Centro, Ano, Mes"""
 
 
-def oracle_statements() -> dict[str, str]:
-    """Reference SQL by job name, for the jobs whose result plain SQL states."""
+def statements_by_job() -> dict[str, str]:
+    """Plain SQL by job name, for the jobs whose result plain SQL states."""
     return {
         "snapshot_monthly_count": SNAPSHOT_MONTHLY_COUNT_SQL,
         "snapshot_sorted_monthly_count": SNAPSHOT_MONTHLY_COUNT_SQL,
