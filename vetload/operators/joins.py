@@ -7,10 +7,12 @@ Join strategy, with growth in mind:
   proves them small (:func:`bounded_broadcast`); past the bound the join falls back to
   a shuffle join.
 * ``doc_line``, ``doc_header``, ``cart_line``, ``client`` and ``animal`` grow with the
-  business. Their joins shuffle on the key; adaptive execution splits skewed
-  partitions (client 1, the walk-in client, holds about a twelfth of documents).
+  business. Their joins shuffle on the key.
+* A key may hold a large share of the rows (the walk-in client shared by all sites is
+  on many documents). Such keys are found from a sample (:func:`hot_keys`) and salted
+  over many tasks (:func:`left_join_salted`); only their few right-side rows are copied.
 * Lines without a cart id (about 40%) cannot match a cart line. Their NULL keys are
-  spread over many partitions (:func:`left_join_spread_nulls`) instead of landing in one.
+  spread over many partitions instead of landing in one.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ PARAM_SECTION_KEYWORDS = ("Anestesia", "Cardiologia", "Imagem")
 
 _SPREAD = "__spread"
 
+# Hot-key detection: a key holding more than this share of a sampled 1% of the rows is
+# salted over SALT_BUCKETS tasks.
+HOT_KEY_SUPPORT = 0.01
+HOT_KEY_SAMPLE = 0.01
+SALT_BUCKETS = 64
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a bounded count proves it has at most ``max_rows`` rows.
@@ -69,26 +77,60 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                           buckets: int = 1024, spread_by: Iterable[str] | None = None) -> DataFrame:
-    """Left join on one key where many left keys are NULL.
+def hot_keys(df: DataFrame, columns: list[str], support: float = HOT_KEY_SUPPORT,
+             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> dict[str, list]:
+    """Candidate heavy hitters of each column, from one pass over a sample.
 
-    NULL keys never match, but a plain shuffle join sends them all to one partition.
-    Here the join runs on ``(key, spread)``: spread is 0 for real keys on both sides and
-    a hash bucket for NULL-key rows, so those rows scatter across partitions. The right
-    key column is dropped; the left key is kept.
+    Every value holding more than ``support`` of the sampled rows is returned (extra
+    candidates may come along), at most ``1 / support`` values per column, so the list
+    is bounded whatever the table size.
     """
+    sample = df.select(*columns).sample(fraction=fraction, seed=seed)
+    row = sample.stat.freqItems(columns, support).first()
+    return {c: [v for v in (row[f"{c}_freqItems"] or []) if v is not None] for c in columns}
+
+
+def left_join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     hot: list | None = None, buckets: int = SALT_BUCKETS,
+                     spread_by: Iterable[str] | None = None) -> DataFrame:
+    """Left join on one key, with NULL keys and hot keys spread over ``buckets`` tasks.
+
+    The join runs on ``(key, salt)``. Left rows whose key is NULL or hot get a salt from a
+    hash of ``spread_by`` (all left columns by default); other rows get 0. Right rows of
+    a hot key are repeated once per salt value, so every salted left row still meets its
+    match; other right rows get salt 0. NULL keys never match, so they need no copies.
+    Only the hot right rows are repeated: at most ``len(hot) * buckets`` extra rows.
+    The right key column is dropped; the left key is kept.
+    """
+    hot = list(hot or [])
     cols = list(spread_by) if spread_by else left.columns
-    spread = F.when(F.col(left_key).isNull(),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))).otherwise(F.lit(0))
-    lhs = left.withColumn(_SPREAD, spread.cast("long"))
-    # The right side's 0 is computed from its key: a literal 0 would be propagated into
-    # a join filter by the optimizer, dropping the spread column from the shuffle keys.
+    key = F.col(left_key)
+    salted = key.isNull() | key.isin(hot) if hot else key.isNull()
+    salt = F.when(salted, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))).otherwise(F.lit(0))
+    lhs = left.withColumn(_SPREAD, salt.cast("long"))
     rhs = right.withColumnRenamed(right_key, left_key)
-    rhs = rhs.withColumn(_SPREAD, (F.col(left_key) * F.lit(0)).cast("long"))
+    rkey = F.col(left_key)
+    # The right side's 0 is computed from its key: a literal 0 would be propagated into
+    # a join filter by the optimizer, dropping the salt column from the shuffle keys.
+    plain = F.array((rkey * F.lit(0)).cast("long"))
+    if hot:
+        copies = F.when(rkey.isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+        rhs = rhs.withColumn(_SPREAD, F.explode(copies.otherwise(plain)))
+    else:
+        rhs = rhs.withColumn(_SPREAD, F.explode(plain))
     return lhs.join(rhs, on=[left_key, _SPREAD], how="left").drop(_SPREAD)
 
 
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                           buckets: int = SALT_BUCKETS, spread_by: Iterable[str] | None = None) -> DataFrame:
+    """Left join on one key where many left keys are NULL.
+
+    NULL keys never match, but a plain shuffle join sends them all to one partition;
+    here they scatter over ``buckets`` partitions (see :func:`left_join_salted`).
+    """
+    return left_join_salted(left, right, left_key, right_key, None, buckets, spread_by)
+
+
 def product_lines(lines: DataFrame, line_type: str = PRODUCT_LINE) -> DataFrame:
     """Lines of one type (products by default), ignoring case and trailing spaces."""
     return lines.where(code_equals("TipoLinha", line_type))

@@ -10,7 +10,9 @@ The sales extract is one logical plan over nine source tables:
 3. Lines are cut to product lines of clinical products with a broadcast semi-join
    *before* any shuffle.
 4. Header-level lookups (company code, client, the header's animal) run on the
-   headers, which are about a quarter as many rows as the lines.
+   headers, which are about a quarter as many rows as the lines. Client and animal
+   keys that hold a large share of the documents, and NULL keys, are salted over many
+   tasks.
 5. Lines get their cart execution time; lines without a cart id are spread over
    partitions instead of piling into one.
 6. Headers and lines meet in one shuffle join on the document id; the catalogue
@@ -46,7 +48,9 @@ from vetload.operators.joins import (
     bounded_broadcast,
     broadcast_if,
     group_names,
+    hot_keys,
     join_stay_lookups,
+    left_join_salted,
     left_join_spread_nulls,
     product_lines,
     row_counts_below,
@@ -107,8 +111,10 @@ def _enriched_headers(headers: DataFrame, company: DataFrame, client: DataFrame,
     known_animals = animal.select(F.col("Numero").alias("NumeroAnimal"),
                                   F.col("Numero").alias("AnimalDocumento"))
     out = headers.join(comp, on="IdEmpresa", how="left")
-    out = left_join_spread_nulls(out, cli, "NumeroCliente", "NumeroCliente", spread_by=["Id"])
-    return left_join_spread_nulls(out, known_animals, "NumeroAnimal", "NumeroAnimal", spread_by=["Id"])
+    hot = hot_keys(headers, ["NumeroCliente", "NumeroAnimal"])
+    out = left_join_salted(out, cli, "NumeroCliente", "NumeroCliente", hot["NumeroCliente"], spread_by=["Id"])
+    return left_join_salted(out, known_animals, "NumeroAnimal", "NumeroAnimal", hot["NumeroAnimal"],
+                            spread_by=["Id"])
 
 
 def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
