@@ -18,9 +18,10 @@ def skewed(spark):
 
 
 def test_hot_key_is_found(spark):
-    hot = hot_keys(skewed(spark), ["NumeroCliente"], fraction=0.05)
-    assert 1 in hot["NumeroCliente"]
-    assert len(hot["NumeroCliente"]) <= 100
+    hot = hot_keys(skewed(spark), ["NumeroCliente"], fraction=0.05, min_count=50)
+    assert hot["NumeroCliente"] == [1]
+    # a table too small to matter has no hot keys
+    assert hot_keys(skewed(spark).limit(500), ["NumeroCliente"]) == {"NumeroCliente": []}
 
 
 def test_salted_join_equals_plain_join_and_spreads(spark):

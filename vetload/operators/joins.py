@@ -9,7 +9,7 @@ Join strategy, with growth in mind:
 * ``doc_line``, ``doc_header``, ``cart_line``, ``client`` and ``animal`` grow with the
   business. Their joins shuffle on the key.
 * A key may hold a large share of the rows (the walk-in client shared by all sites is
-  on many documents). Such keys are found from a sample (:func:`hot_keys`) and salted
+  on many documents). Such keys are counted on a sample (:func:`hot_keys`) and salted
   over many tasks (:func:`left_join_salted`); only their few right-side rows are copied.
 * Lines without a cart id (about 40%) cannot match a cart line. Their NULL keys are
   spread over many partitions instead of landing in one.
@@ -42,10 +42,13 @@ PARAM_SECTION_KEYWORDS = ("Anestesia", "Cardiologia", "Imagem")
 
 _SPREAD = "__spread"
 
-# Hot-key detection: a key holding more than this share of a sampled 1% of the rows is
-# salted over SALT_BUCKETS tasks.
+# Hot-key detection: a key holding at least this share of a sampled 1% of the rows,
+# and seen at least HOT_KEY_MIN_COUNT times in the sample, is salted over SALT_BUCKETS
+# tasks; at most HOT_KEY_MAX keys per column.
 HOT_KEY_SUPPORT = 0.01
 HOT_KEY_SAMPLE = 0.01
+HOT_KEY_MIN_COUNT = 1000
+HOT_KEY_MAX = 100
 SALT_BUCKETS = 64
 
 
@@ -78,16 +81,27 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, columns: list[str], support: float = HOT_KEY_SUPPORT,
-             fraction: float = HOT_KEY_SAMPLE, seed: int = 17) -> dict[str, list]:
-    """Candidate heavy hitters of each column, from one pass over a sample.
-
-    Every value holding more than ``support`` of the sampled rows is returned (extra
-    candidates may come along), at most ``1 / support`` values per column, so the list
-    is bounded whatever the table size.
+             fraction: float = HOT_KEY_SAMPLE, min_count: int = HOT_KEY_MIN_COUNT,
+             max_keys: int = HOT_KEY_MAX, seed: int = 17) -> dict[str, list]:
+    """Heavy hitters of each column, counted on a sample.
+
+    A value is hot when the sample holds it at least ``support`` of the time and at
+    least ``min_count`` times (so a small table, which cannot be skewed enough to
+    matter, has none). At most ``max_keys`` values per column are returned, most
+    frequent first, so the list stays bounded whatever the table size.
     """
     sample = df.select(*columns).sample(fraction=fraction, seed=seed)
-    row = sample.stat.freqItems(columns, support).first()
-    return {c: [v for v in (row[f"{c}_freqItems"] or []) if v is not None] for c in columns}
+    n = sample.count()
+    threshold = max(support * n, min_count)
+    out: dict[str, list] = {c: [] for c in columns}
+    if n < threshold:
+        return out
+    for c in columns:
+        rows = (sample.where(F.col(c).isNotNull()).groupBy(c).count()
+                .where(F.col("count") >= F.lit(threshold))
+                .orderBy(F.desc("count")).limit(max_keys).collect())
+        out[c] = [r[0] for r in rows]
+    return out
 
 
 def left_join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
