@@ -102,7 +102,7 @@ def clinical_catalogue(price_list: DataFrame, product: DataFrame, product_group:
 
 
 def _enriched_headers(headers: DataFrame, company: DataFrame, client: DataFrame,
-                      animal: DataFrame, company_small: bool) -> DataFrame:
+                      animal: DataFrame, company_small: bool, hot: dict[str, list] | None = None) -> DataFrame:
     """Filtered headers with centre code, client fields and the header's animal if known."""
     comp = broadcast_if(company.select(F.col("Id").alias("IdEmpresa"), F.col("Sigla").alias("Centro")),
                         company_small)
@@ -111,19 +111,30 @@ def _enriched_headers(headers: DataFrame, company: DataFrame, client: DataFrame,
     known_animals = animal.select(F.col("Numero").alias("NumeroAnimal"),
                                   F.col("Numero").alias("AnimalDocumento"))
     out = headers.join(comp, on="IdEmpresa", how="left")
-    hot = hot_keys(headers, ["NumeroCliente", "NumeroAnimal"])
+    hot = hot if hot is not None else header_hot_keys(headers)
     out = left_join_salted(out, cli, "NumeroCliente", "NumeroCliente", hot["NumeroCliente"], spread_by=["Id"])
     return left_join_salted(out, known_animals, "NumeroAnimal", "NumeroAnimal", hot["NumeroAnimal"],
                             spread_by=["Id"])
 
 
+def catalogue_checks(tables: dict[str, DataFrame]) -> dict[str, bool]:
+    """Which fixed tables are small enough to broadcast, proved by one bounded count job."""
+    return row_counts_below({n: tables[n] for n in ("price_list", "product", "product_group", "company")})
+
+
+def header_hot_keys(headers: DataFrame) -> dict[str, list]:
+    """Client and animal numbers that hold a large share of the documents."""
+    return hot_keys(headers, ["NumeroCliente", "NumeroAnimal"])
+
+
 def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
-                section_keywords: Iterable[str], family_keywords: Iterable[str]) -> DataFrame:
+                section_keywords: Iterable[str], family_keywords: Iterable[str],
+                small: dict[str, bool] | None = None, hot: dict[str, list] | None = None) -> DataFrame:
     """Joined, unprojected rows of the extract: one per (header, product line) pair whose
     price row at the header's centre is a clinical product."""
     # One job proves the catalogue tables small; the catalogue has at most as many rows
     # as price_list, so its bound follows.
-    small = row_counts_below({n: tables[n] for n in ("price_list", "product", "product_group", "company")})
+    small = small if small is not None else catalogue_checks(tables)
     catalogue_small = small["price_list"] and small["product"]
     catalogue = broadcast_if(clinical_catalogue(
         tables["price_list"], tables["product"], tables["product_group"],
@@ -134,7 +145,7 @@ def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
     hdr = _enriched_headers(
         headers.select("Id", "Documento", "Serie", "Numero", "Data", "DataCriacao", "NumeroCliente",
                        "NumeroAnimal", "IdEmpresa", "IdCentro"),
-        tables["company"], tables["client"], tables["animal"], small["company"])
+        tables["company"], tables["client"], tables["animal"], small["company"], hot)
 
     lines = (product_lines(tables["doc_line"])
              .join(clinical_products, on="NumeroProduto", how="left_semi")
@@ -175,15 +186,18 @@ def _fact_values() -> dict[str, object]:
 def sales_extract(tables: dict[str, DataFrame], as_of: dt.datetime | str | None = None,
                   start: dt.datetime | str = DEFAULT_START,
                   section_keywords: Iterable[str] = SECTION_KEYWORDS,
-                  family_keywords: Iterable[str] = FAMILY_KEYWORDS) -> DataFrame:
+                  family_keywords: Iterable[str] = FAMILY_KEYWORDS,
+                  small: dict[str, bool] | None = None, hot: dict[str, list] | None = None) -> DataFrame:
     """The distinct sales fact of clinical invoice lines dated from ``start`` to ``as_of``.
 
     ``tables`` maps the nine source table names to DataFrames (see
     ``vetload.sources.tables.read_tables``). ``as_of`` defaults to the run time. Creation
     and execution times are text to whole seconds; identical rows count once.
+    ``small`` (from :func:`catalogue_checks`) and ``hot`` (from :func:`header_hot_keys`)
+    may be passed when they are already known, as in a stream of line batches.
     """
     headers = filter_date_range(filter_invoices(tables["doc_header"]), "Data", start, as_of)
-    rows = _sales_rows(tables, headers, section_keywords, family_keywords)
+    rows = _sales_rows(tables, headers, section_keywords, family_keywords, small, hot)
     values = _fact_values()
     values["Documento"] = document_label("Documento", "Serie", "Numero")
     values["DataCriacao"] = format_timestamp("DataCriacao")
@@ -194,7 +208,8 @@ def sales_extract(tables: dict[str, DataFrame], as_of: dt.datetime | str | None
 def sales_extract_params(tables: dict[str, DataFrame], start: dt.date | str = DEFAULT_START_DATE,
                          end: dt.date | str | None = None,
                          section_keywords: Iterable[str] = PARAM_SECTION_KEYWORDS,
-                         family_keywords: Iterable[str] = FAMILY_KEYWORDS) -> DataFrame:
+                         family_keywords: Iterable[str] = FAMILY_KEYWORDS,
+                         small: dict[str, bool] | None = None, hot: dict[str, list] | None = None) -> DataFrame:
     """The parameterised extract: dates as date parameters, anaesthesia sections too, no
     document label, creation time rounded to the minute and execution time as stored.
 
@@ -202,7 +217,7 @@ def sales_extract_params(tables: dict[str, DataFrame], start: dt.date | str = DE
     within the same minute merge.
     """
     headers = filter_date_params(filter_invoices(tables["doc_header"]), "Data", start, end)
-    rows = _sales_rows(tables, headers, section_keywords, family_keywords)
+    rows = _sales_rows(tables, headers, section_keywords, family_keywords, small, hot)
     values = _fact_values()
     values["DataCriacao"] = round_to_minute("DataCriacao")
     values["DataExecucao"] = F.col("CarrinhoCriacao")

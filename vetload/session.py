@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from runtime sizes,
 # splits skewed join partitions (a key holding a large share of the rows, such as the
 # walk-in client, is cut into several tasks, even when that costs an extra shuffle) and
-# coalesces small shuffle partitions towards the advisory size rather than towards
-# maximum parallelism; the session zone is UTC so that zone-free timestamps are never
-# shifted. On a cluster, set spark.sql.shuffle.partitions high (for example, a few
-# thousand for terabytes of lines) and let adaptive execution coalesce.
+# coalesces small shuffle partitions; the session zone is UTC so that zone-free
+# timestamps are never shifted. On a cluster, set spark.sql.shuffle.partitions high (for
+# example, a few thousand for terabytes of lines) and let adaptive execution coalesce;
+# on a busy shared cluster also set
+# spark.sql.adaptive.coalescePartitions.parallelismFirst=false, so that small shuffles
+# become a few partitions of the advisory size instead of many tiny tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

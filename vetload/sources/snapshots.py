@@ -145,6 +145,8 @@ def list_snapshots(spark: SparkSession, root: str, prefix: str = SNAPSHOT_PREFIX
 
 def latest_snapshot_path(spark: SparkSession, root: str, n: int = 0) -> str:
     """Path of the n-th newest snapshot (0 = newest) by modification time."""
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"no snapshot folder {root}")
     rows = list_snapshots(spark, root).limit(n + 1).collect()
     if len(rows) <= n:
         raise FileNotFoundError(f"fewer than {n + 1} snapshot(s) under {root}")

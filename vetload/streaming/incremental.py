@@ -25,9 +25,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetload.operators.filters import DEFAULT_START
+from vetload.operators.filters import DEFAULT_START, filter_date_range, filter_invoices
 from vetload.operators.joins import FAMILY_KEYWORDS, SECTION_KEYWORDS
-from vetload.plans.extracts import SALES_FACT_COLUMNS, sales_extract
+from vetload.plans.extracts import SALES_FACT_COLUMNS, catalogue_checks, header_hot_keys, sales_extract
 from vetload.sources.tables import SALES_TABLES, read_tables, stream_table
 
 MONTH_PARTITION = "doc_month"
@@ -70,13 +70,18 @@ def make_batch_writer(tables: dict[str, DataFrame], snapshot_path: str,
                       section_keywords: Iterable[str], family_keywords: Iterable[str]):
     """The ``foreachBatch`` function that appends one batch of lines to the snapshot."""
     data_path = f"{snapshot_path.rstrip('/')}/{DATA_FOLDER}"
+    # The other tables are read as they stand, so their size checks and the documents'
+    # hot keys are worked out once for the whole stream, not once per batch.
+    small = catalogue_checks(tables)
+    headers = filter_date_range(filter_invoices(tables["doc_header"]), "Data", start, as_of)
+    hot = header_hot_keys(headers)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         batch_tables = dict(tables)
         batch_tables["doc_line"] = lines
-        facts = (sales_extract(batch_tables, as_of=as_of, start=start,
-                               section_keywords=section_keywords, family_keywords=family_keywords)
+        facts = (sales_extract(batch_tables, as_of=as_of, start=start, section_keywords=section_keywords,
+                               family_keywords=family_keywords, small=small, hot=hot)
                  .withColumn(MONTH_PARTITION, document_month()))
         facts = facts.persist()
         try:
