@@ -88,3 +88,7 @@ def main(argv: list[str] | None = None) -> int:
             processing_time=f"{args.continuous} seconds" if args.continuous else None)
         query.awaitTermination()
     return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
