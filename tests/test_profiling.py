@@ -21,6 +21,8 @@ def test_profile_against_brute_force(spark, small_dir):
             assert r.low_cardinality == (values.nunique() / n < 0.5)
         else:
             assert r.low_cardinality is False
+            typed = snap.agg(F.min(f.name).cast("string"), F.max(f.name).cast("string")).first()
+            assert (r.min_value, r.max_value) == tuple(typed)
 
 
 def test_low_cardinality_threshold(spark):

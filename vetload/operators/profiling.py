@@ -1,7 +1,9 @@
 """Column profiles, schema narrowing and value samples.
 
 A profile turns each row into one ``(column, text, number)`` entry per column and
-runs a single aggregation grouped by column name. Exact distinct counts then shuffle
+runs a single aggregation grouped by column name. Integers and decimals are carried as
+exact decimals, never turned into text per value; only each column's minimum and
+maximum become text at the end. Exact distinct counts then shuffle
 only distinct ``(column, value)`` pairs, after map-side de-duplication, so the work is
 spread by value rather than piled onto one task; the approximate profile replaces
 that with HyperLogLog++ sketches, which merge without shuffling the values at all.
@@ -41,18 +43,33 @@ _NUMERIC_ORDER = DecimalType(38, 10)
 PROFILE_FIELDS = ("column_name", "data_type", "n_rows", "n_null", "min_value", "max_value")
 
 
+def _kind(dtype) -> str:
+    if isinstance(dtype, (IntegralType, DecimalType)):
+        return "exact"
+    if isinstance(dtype, NumericType):
+        return "float"
+    return "text"
+
+
 def _entries(df: DataFrame) -> DataFrame:
+    """One ``(column_name, txt, num, present)`` entry per row and column.
+
+    Integers and decimals travel as an exact decimal only (no text per value); floats
+    carry both, text and other types carry their text.
+    """
     entries = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (IntegralType, DecimalType)):
+        kind = _kind(f.dataType)
+        txt = F.lit(None).cast("string") if kind == "exact" else c.cast("string")
+        if kind == "exact":
             num = c.try_cast(_NUMERIC_ORDER)
-        elif isinstance(f.dataType, NumericType):
+        elif kind == "float":
             num = c.cast("double").try_cast(_NUMERIC_ORDER)
         else:
             num = F.lit(None).cast(_NUMERIC_ORDER)
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("txt"),
-                                num.alias("num")))
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), txt.alias("txt"), num.alias("num"),
+                                c.isNotNull().alias("present")))
     return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
@@ -60,26 +77,45 @@ def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
     fields = df.schema.fields
     if not fields:
         return df.sparkSession.createDataFrame([], StructType([StructField(n, StringType()) for n in PROFILE_FIELDS]))
-    distinct = F.approx_count_distinct("txt", rsd) if approx else F.count_distinct("txt")
+    value = F.when(F.col("present"), F.struct("txt", "num"))
+    distinct = F.approx_count_distinct(value, rsd) if approx else F.count_distinct(value)
     stats = _entries(df).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("txt").alias("n_present"),
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("present"), 1)).alias("n_present"),
         F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
-        F.min_by("txt", "num").alias("min_num"), F.max_by("txt", "num").alias("max_num"),
+        F.min("num").alias("min_num"), F.max("num").alias("max_num"),
+        F.min_by("txt", "num").alias("min_num_txt"), F.max_by("txt", "num").alias("max_num_txt"),
         distinct.cast("long").alias("n_distinct"))
     meta = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, NumericType),
-          isinstance(f.dataType, StringType)) for i, f in enumerate(fields)],
-        "position int, column_name string, data_type string, numeric boolean, is_text boolean")
+        [(i, f.name, f.dataType.simpleString(), _kind(f.dataType), isinstance(f.dataType, StringType))
+         for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string, kind string, is_text boolean")
     # An empty table has no entries; its columns still get a row each, with zero rows.
     out = F.broadcast(meta).join(stats, "column_name", "left")
+
+    def exact_text(bound: str):
+        # an exact number back in its column's own type, then as text
+        expr = None
+        for f in fields:
+            if _kind(f.dataType) != "exact":
+                continue
+            term = F.col(bound).cast(f.dataType).cast("string")
+            expr = (F.when(F.col("column_name") == f.name, term) if expr is None
+                    else expr.when(F.col("column_name") == f.name, term))
+        return expr if expr is not None else F.lit(None).cast("string")
+
+    def bound_value(bound: str, by_num: str, plain: str):
+        return (F.when(F.col("kind") == "exact", exact_text(bound))
+                .when(F.col("kind") == "float", F.col(by_num))
+                .otherwise(F.col(plain)))
+
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     low = (F.col("is_text") & (n_rows > 0)
            & (F.col("n_distinct").cast("double") / n_rows.cast("double") < F.lit(LOW_CARDINALITY_RATIO)))
     return out.select(
         "column_name", "data_type", n_rows.alias("n_rows"),
         (n_rows - F.coalesce(F.col("n_present"), F.lit(0))).cast("long").alias("n_null"),
-        F.when(F.col("numeric"), F.col("min_num")).otherwise(F.col("min_txt")).alias("min_value"),
-        F.when(F.col("numeric"), F.col("max_num")).otherwise(F.col("max_txt")).alias("max_value"),
+        bound_value("min_num", "min_num_txt", "min_txt").alias("min_value"),
+        bound_value("max_num", "max_num_txt", "max_txt").alias("max_value"),
         F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
         F.coalesce(low, F.lit(False)).alias("low_cardinality"),
         "position").orderBy("position").drop("position")
