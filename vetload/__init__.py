@@ -10,6 +10,7 @@ for each service class. It is a set of ``DataFrame -> DataFrame`` transforms and
 * ``vetload.sources``    source tables, snapshots, JDBC, saved SQL, report writers
 * ``vetload.streaming``  incremental snapshot and streaming report
 * ``vetload.jobs``       ready-made jobs over a folder of source tables
+* ``vetload.cli``        command line (``python -m vetload``) for the extract, report and stream jobs
 """
 
 __version__ = "0.1.0"
