@@ -94,3 +94,9 @@ def test_period_label_and_formats(spark):
     ts = [dt.datetime(2023, 1, 5, 7, 8, 9, 123456), None]
     assert one_col(spark, ts, "timestamp_ntz", format_date) == ["05-01-2023", None]
     assert one_col(spark, ts, "timestamp_ntz", format_timestamp) == ["2023-01-05 07:08:09", None]
+
+
+def test_parse_timestamp_with_explicit_format(spark):
+    got = one_col(spark, ["09/03/2023 04:40", "junk", None, "31/02/2023 01:00", "2023-03-09 04:40:17"], "string",
+                  lambda c: parse_timestamp_text(c, "dd/MM/yyyy HH:mm"))
+    assert got == [dt.datetime(2023, 3, 9, 4, 40), None, None, None, None]

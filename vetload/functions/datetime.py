@@ -52,13 +52,18 @@ def round_to_minute(c: Column | str) -> Column:
                                 F.hour(shifted), F.minute(shifted), F.lit(0))
 
 
-def parse_timestamp_text(c: Column | str) -> Column:
+def parse_timestamp_text(c: Column | str, fmt: str | None = None) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.fff]`` text (space or ``T``) as local wall time.
 
     Text in any other shape (a zone suffix, a bare date, padding, ``"n/d"``, ``""``) and
-    impossible dates give NULL.
+    impossible dates give NULL. With ``fmt`` (a Spark datetime pattern such as
+    ``"dd/MM/yyyy HH:mm"``) the text must match that pattern instead; the value is read
+    in the session zone and returned as its wall-clock time, so use a UTC session (as
+    ``build_session`` does) to keep times that a daylight-saving change skips.
     """
     text = _col(c)
+    if fmt is not None:
+        return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
 
 
@@ -74,11 +79,11 @@ def zoned_to_wall_clock(c: Column | str, zone: str | None = None) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
-def as_wall_clock(df: DataFrame, name: str, zone: str | None = None) -> Column:
+def as_wall_clock(df: DataFrame, name: str, zone: str | None = None, fmt: str | None = None) -> Column:
     """Column ``name`` of ``df`` as ``timestamp_ntz``, whatever its stored type.
 
-    Text is parsed per :func:`parse_timestamp_text`, a zone-aware timestamp becomes its
-    wall-clock time and a zone-free timestamp is kept.
+    Text is parsed per :func:`parse_timestamp_text` (with ``fmt`` when given), a
+    zone-aware timestamp becomes its wall-clock time and a zone-free timestamp is kept.
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
@@ -87,8 +92,8 @@ def as_wall_clock(df: DataFrame, name: str, zone: str | None = None) -> Column:
     if isinstance(dtype, TimestampType):
         return zoned_to_wall_clock(c, zone)
     if isinstance(dtype, StringType):
-        return parse_timestamp_text(c)
-    return parse_timestamp_text(c.cast("string"))
+        return parse_timestamp_text(c, fmt)
+    return parse_timestamp_text(c.cast("string"), fmt)
 
 
 def nanos_to_wall_clock(c: Column | str) -> Column:

@@ -46,11 +46,12 @@ def fill_zero(df: DataFrame, columns: tuple[str, ...] = (SALE_VALUE,)) -> DataFr
     return df.select(*out)
 
 
-def prepare_sales(df: DataFrame) -> DataFrame:
+def prepare_sales(df: DataFrame, created_format: str | None = None) -> DataFrame:
     """Prepare a sales fact for reporting.
 
     Missing sale values become zero; ``DataCriacao`` becomes a wall-clock timestamp
-    (text is parsed, bad text gives NULL) and ``Ano``/``Mes`` are its year and month;
+    (text is parsed as ISO text, or with the Spark pattern ``created_format``; bad text
+    gives NULL) and ``Ano``/``Mes`` are its year and month;
     ``Classificacao`` is added unless present, then ``hora``. An input that already has
     ``hora`` is returned unchanged, so preparing twice equals preparing once.
     """
@@ -60,7 +61,7 @@ def prepare_sales(df: DataFrame) -> DataFrame:
         require_columns(df, REQUIRED_FOR_CLASSES, allow_empty=True)
     out = fill_zero(df)
     if CREATED in out.columns:
-        out = out.withColumn(CREATED, as_wall_clock(out, CREATED))
+        out = out.withColumn(CREATED, as_wall_clock(out, CREATED, fmt=created_format))
     if CLASS_COLUMN not in out.columns:
         out = out.withColumn(CLASS_COLUMN, service_class("Secao", "Familia"))
     if CREATED in out.columns:
