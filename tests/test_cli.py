@@ -17,3 +17,14 @@ def test_extract_then_report(spark, small_dir, scratch):
     run = [d for d in os.listdir(reports) if d.startswith("relatorio_por_classificacao_")]
     assert len(run) == 1
     assert any(name.endswith(".csv") for name in os.listdir(os.path.join(reports, run[0])))
+
+
+def test_report_with_fixed_periods(spark, small_dir, scratch):
+    snaps, reports = os.path.join(scratch, "snaps"), os.path.join(scratch, "reports")
+    assert main(["extract", "--tables", small_dir, "--snapshots", snaps, "--as-of", "2027-01-01T00:00:00"]) == 0
+    assert main(["report", "--snapshots", snaps, "--reports", reports, "--periods", "2023-02,2023-01"]) == 0
+    run = os.path.join(reports, os.listdir(reports)[0])
+    matrices = [name for name in os.listdir(run) if not name.startswith("_")]
+    assert matrices
+    for name in matrices:
+        assert spark.read.parquet(os.path.join(run, name)).columns == ["Centro", "2023-01", "2023-02"]

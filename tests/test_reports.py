@@ -42,6 +42,19 @@ def test_class_matrices(spark, scratch):
         ("BL", Decimal("0.67"), Decimal("0.67")), ("RB", Decimal("1.00"), Decimal("0.00"))]
 
 
+def test_explicit_periods_fix_the_matrix_columns(spark, scratch):
+    long = workload_report(spark, snapshot=imaging_rows(spark), output_root=scratch,
+                           run_time=dt.datetime(2024, 1, 1, 8, 0, 0),
+                           periods=["2023-02", "2023-01", "2023-02"])
+    assert sorted(r.Periodo for r in long.collect()) == ["2023-01", "2023-01", "2023-03"]
+    run = os.path.join(scratch, "relatorio_por_classificacao_20240101_080000")
+    counts = spark.read.parquet(os.path.join(run, "Imagem_Contagem"))
+    assert counts.columns == ["Centro", "2023-01", "2023-02"]
+    assert [tuple(r) for r in counts.orderBy("Centro").collect()] == [("BL", 1, 0), ("RB", 2, 0)]
+    with pytest.raises(ValueError, match="at least one period"):
+        workload_report(spark, snapshot=imaging_rows(spark), output_root=scratch, periods=[])
+
+
 def test_rejects_empty_or_missing_columns(spark, scratch):
     with pytest.raises(InputError, match="no rows"):
         workload_report(spark, snapshot=imaging_rows(spark).limit(0), output_root=scratch)

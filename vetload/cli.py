@@ -1,7 +1,7 @@
 """Command line: run the jobs on a cluster with ``spark-submit`` or locally.
 
     python -m vetload extract  --tables DIR --snapshots DIR [--as-of TS] [--name NAME]
-    python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH] [--csv]
+    python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH] [--csv] [--periods P,...]
     python -m vetload run      --tables DIR --snapshots DIR --reports DIR [--as-of TS] [--csv]
     python -m vetload stays    --tables DIR --out DIR
     python -m vetload stream   --tables DIR --snapshot DIR --checkpoint DIR [--continuous SECONDS]
@@ -41,6 +41,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--snapshot", help="one snapshot folder")
     r.add_argument("--reports", required=True, help="report root folder")
     r.add_argument("--csv", action="store_true", help="write matrices as CSV instead of Parquet")
+    r.add_argument("--periods", help="comma-separated YYYY-MM columns for every matrix (default: those present)")
 
     a = sub.add_parser("run", help="extract, save a snapshot and report from it")
     a.add_argument("--tables", required=True)
@@ -73,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
             print("give --snapshot or --snapshots", file=sys.stderr)
             return 2
         out = workload_report(spark, snapshot=args.snapshot, snapshot_root=args.snapshots,
-                              output_root=args.reports, fmt="csv" if args.csv else "parquet")
+                              output_root=args.reports, fmt="csv" if args.csv else "parquet",
+                              periods=args.periods.split(",") if args.periods else None)
         print(f"report rows: {out.count()}")
     elif args.command == "run":
         out = extract_and_report(read_tables(spark, args.tables, SALES_TABLES), args.snapshots, args.reports,

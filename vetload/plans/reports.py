@@ -79,13 +79,15 @@ class ReportRun:
 
 
 def write_class_matrices(long_report: DataFrame, run_dir: str, fmt: str = "parquet",
-                         stamp: str | None = None) -> dict[str, str]:
+                         stamp: str | None = None, periods: list[str] | None = None) -> dict[str, str]:
     """Write a count and an hours matrix per class from a per-class long report.
 
     Each class's matrix has its own centres as rows and only the periods present in that
-    class as columns, in time order, with 0 in empty cells. Parquet datasets are named
-    ``<class[:15]>_Contagem`` / ``_Horas``; CSV files ``<class>_contagem_<stamp>.csv`` /
-    ``_horas_<stamp>.csv``. Returns dataset name -> path.
+    class as columns, in time order, with 0 in empty cells. Given ``periods``
+    (``"YYYY-MM"``), every matrix has exactly those columns instead, so the schema stays
+    the same from run to run; rows of other periods are left out of the matrices. Parquet
+    datasets are named ``<class[:15]>_Contagem`` / ``_Horas``; CSV files
+    ``<class>_contagem_<stamp>.csv`` / ``_horas_<stamp>.csv``. Returns dataset name -> path.
     """
     pairs = long_report.select(CLASS, PERIOD).where(F.col(CLASS).isNotNull()).distinct().collect()
     by_class: dict[str, list[str]] = {}
@@ -105,15 +107,30 @@ def write_class_matrices(long_report: DataFrame, run_dir: str, fmt: str = "parqu
         for value, pick in ((COUNT, 0), (HOURS_TOTAL, 1)):
             for label in classes:
                 matrices[names[label][pick]] = matrix_from_cells(
-                    cells.where(F.col(CLASS) == label), value, sorted(by_class[label]), types[value])
+                    cells.where(F.col(CLASS) == label), value,
+                    _column_periods(periods) or sorted(by_class[label]), types[value])
         return write_matrices(matrices, run_dir, fmt)
     finally:
         cells.unpersist()
 
 
-def write_overall_matrices(long_overall: DataFrame, run_dir: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write ``Contagem_por_Periodo`` and ``Horas_por_Periodo`` from an overall long report."""
-    periods = sorted(r[0] for r in long_overall.select(PERIOD).distinct().collect() if r[0] is not None)
+def _column_periods(periods: list[str] | None) -> list[str] | None:
+    """An explicit period list, de-duplicated and in time order, or None."""
+    if periods is None:
+        return None
+    if not periods:
+        raise ValueError("an explicit period list needs at least one period")
+    return sorted(set(periods))
+
+
+def write_overall_matrices(long_overall: DataFrame, run_dir: str, fmt: str = "parquet",
+                           periods: list[str] | None = None) -> dict[str, str]:
+    """Write ``Contagem_por_Periodo`` and ``Horas_por_Periodo`` from an overall long report.
+
+    ``periods`` fixes the matrix columns as in :func:`write_class_matrices`.
+    """
+    periods = _column_periods(periods) or sorted(
+        r[0] for r in long_overall.select(PERIOD).distinct().collect() if r[0] is not None)
     types = {f.name: f.dataType for f in long_overall.schema.fields}
     cells = period_cells(long_overall, [CENTRE], [COUNT, HOURS_TOTAL])
     matrices = {}
@@ -126,12 +143,15 @@ def write_overall_matrices(long_overall: DataFrame, run_dir: str, fmt: str = "pa
 
 
 def report_from_prepared(spark: SparkSession, prepared: DataFrame, output_root: str,
-                         run_time: dt.datetime | None = None, fmt: str = "parquet") -> tuple[DataFrame, ReportRun]:
+                         run_time: dt.datetime | None = None, fmt: str = "parquet",
+                         periods: list[str] | None = None) -> tuple[DataFrame, ReportRun]:
     """Aggregate once, save the long table, write the matrices; return the long table.
 
     The per-class matrices are written; when no class has rows, the overall pair is
-    written instead.
+    written instead. ``periods`` fixes the matrix columns (the long table keeps every
+    period).
     """
+    periods = _column_periods(periods)
     moment = run_time or dt.datetime.now()
     while path_exists(spark, f"{output_root.rstrip('/')}/{run_folder_name(moment)}"):
         moment += dt.timedelta(seconds=1)
@@ -140,10 +160,10 @@ def report_from_prepared(spark: SparkSession, prepared: DataFrame, output_root:
     class_reports(prepared).write.mode("errorifexists").option("compression", "snappy").parquet(long_path)
     long_report = spark.read.parquet(long_path)
     stamp = (run_time or dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
-    datasets = write_class_matrices(long_report, run_dir, fmt, stamp)
+    datasets = write_class_matrices(long_report, run_dir, fmt, stamp, periods)
     if not datasets:
         overall = overall_report(prepared)
-        datasets = write_overall_matrices(overall, run_dir, fmt)
+        datasets = write_overall_matrices(overall, run_dir, fmt, periods)
     return long_report, ReportRun(long_path, run_dir, datasets)
 
 
@@ -153,14 +173,16 @@ def _report_root(spark: SparkSession, output_root: str | None) -> str:
 
 def workload_report(spark: SparkSession, snapshot: DataFrame | str | None = None,
                     snapshot_root: str | None = None, output_root: str | None = None,
-                    run_time: dt.datetime | None = None, fmt: str = "parquet") -> DataFrame:
+                    run_time: dt.datetime | None = None, fmt: str = "parquet",
+                    periods: list[str] | None = None) -> DataFrame:
     """The flagship job: load a snapshot, classify and prepare it, and report.
 
     ``snapshot`` is a DataFrame or a path; without it the newest snapshot under
     ``snapshot_root`` is read. An empty input, or one lacking ``Secao`` or ``Familia``,
     is rejected. Writes one count and one hours matrix per class under a run folder of
     ``output_root`` and returns the per-class long report
-    (``Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas``).
+    (``Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas``). ``periods``
+    fixes the matrix columns for a schema that stays the same across runs.
     """
     if snapshot is None:
         if snapshot_root is None:
@@ -172,7 +194,7 @@ def workload_report(spark: SparkSession, snapshot: DataFrame | str | None = None
         df = snapshot
     require_columns(df, REQUIRED_FOR_CLASSES)
     long_report, _ = report_from_prepared(spark, prepare_sales(df), _report_root(spark, output_root),
-                                          run_time, fmt)
+                                          run_time, fmt, periods)
     return long_report
 
 
