@@ -1,7 +1,13 @@
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, LongType, ShortType
 
-from vetload.operators.profiling import column_profile, column_profile_approx, narrow_schema, narrowest_integer
+from vetload.operators.profiling import (
+    SKETCH_BUCKETS,
+    column_profile,
+    column_profile_approx,
+    narrow_schema,
+    narrowest_integer,
+)
 from vetload.sources.tables import read_table
 
 
@@ -40,6 +46,28 @@ def test_approx_within_five_percent(spark, small_dir):
         assert abs(approx[name] - n) <= max(1, 0.05 * n)
 
 
+def test_approx_merges_sketches_from_many_partitions(spark, small_dir):
+    # more input partitions than sketch buckets, so both merge levels combine several sketches
+    lines = read_table(spark, small_dir, "doc_line")
+    exact = {r.column_name: r for r in column_profile(lines).collect()}
+    spread = column_profile_approx(lines.repartition(SKETCH_BUCKETS + 44)).collect()
+    assert [r.column_name for r in spread] == lines.columns
+    for r in spread:
+        e = exact[r.column_name]
+        assert (r.data_type, r.n_rows, r.n_null, r.min_value, r.max_value) == (
+            e.data_type, e.n_rows, e.n_null, e.min_value, e.max_value)
+        assert abs(r.distinct_approx - e.n_distinct) <= max(1, 0.05 * e.n_distinct)
+
+
+def test_approx_all_null_and_empty_columns(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "b"), (None, "a")], "n bigint, t string")
+    out = {r.column_name: r for r in column_profile_approx(rows).collect()}
+    assert (out["n"].n_null, out["n"].distinct_approx, out["n"].min_value) == (3, 0, None)
+    assert (out["t"].distinct_approx, out["t"].min_value, out["t"].max_value) == (2, "a", "b")
+    empty = {r.column_name: r for r in column_profile_approx(rows.limit(0)).collect()}
+    assert (empty["t"].n_rows, empty["t"].distinct_approx) == (0, 0)
+
+
 def test_narrow_schema(spark, small_dir):
     docs = read_table(spark, small_dir, "doc_header")
     narrow = narrow_schema(docs)

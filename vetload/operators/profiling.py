@@ -5,8 +5,11 @@ runs a single aggregation grouped by column name. Integers and decimals are carr
 exact decimals, never turned into text per value; only each column's minimum and
 maximum become text at the end. Exact distinct counts then shuffle
 only distinct ``(column, value)`` pairs, after map-side de-duplication, so the work is
-spread by value rather than piled onto one task; the approximate profile replaces
-that with HyperLogLog++ sketches, which merge without shuffling the values at all.
+spread by value rather than piled onto one task. The approximate profile replaces
+that with HyperLogLog sketches of a 64-bit hash of each value, which merge without
+shuffling the values at all; they merge in two levels (per column and bucket of input
+partitions, then per column), so no task merges more than a bounded number of
+sketches however many input tasks there are.
 Numbers keep numeric order through a decimal copy of the value; text keeps binary
 order. (A single wide aggregate of four functions per column would be simpler, but
 its generated code outgrows the JIT limits on wide tables and runs interpreted.)
@@ -14,6 +17,8 @@ its generated code outgrows the JIT limits on wide tables and runs interpreted.)
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,6 +42,8 @@ LOW_CARDINALITY_RATIO = 0.5
 # Relative standard deviation of the approximate distinct counts: about 2% of runs
 # stray beyond 2%, and virtually none beyond 5%.
 APPROX_RSD = 0.01
+# Buckets of input partitions whose sketches are merged first, before the per-column merge.
+SKETCH_BUCKETS = 256
 # Exact numeric image of integers and decimals up to 28 integer digits, used to order numbers.
 _NUMERIC_ORDER = DecimalType(38, 10)
 
@@ -51,11 +58,12 @@ def _kind(dtype) -> str:
     return "text"
 
 
-def _entries(df: DataFrame) -> DataFrame:
+def _entries(df: DataFrame, bucketed: bool = False) -> DataFrame:
     """One ``(column_name, txt, num, present)`` entry per row and column.
 
     Integers and decimals travel as an exact decimal only (no text per value); floats
-    carry both, text and other types carry their text.
+    carry both, text and other types carry their text. ``bucketed`` adds the row's
+    bucket of input partitions.
     """
     entries = []
     for f in df.schema.fields:
@@ -70,21 +78,51 @@ def _entries(df: DataFrame) -> DataFrame:
             num = F.lit(None).cast(_NUMERIC_ORDER)
         entries.append(F.struct(F.lit(f.name).alias("column_name"), txt.alias("txt"), num.alias("num"),
                                 c.isNotNull().alias("present")))
+    if bucketed:
+        return df.select((F.spark_partition_id() % SKETCH_BUCKETS).alias("bucket"),
+                         F.explode(F.array(*entries)).alias("e")).select("bucket", "e.*")
     return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
-    fields = df.schema.fields
-    if not fields:
-        return df.sparkSession.createDataFrame([], StructType([StructField(n, StringType()) for n in PROFILE_FIELDS]))
+def _sketch_size(rsd: float) -> int:
+    """The HyperLogLog register count exponent whose standard error is at most ``rsd``."""
+    if rsd <= 0:
+        raise ValueError("rsd must be positive")
+    return min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+
+
+def _exact_stats(entries: DataFrame) -> DataFrame:
     value = F.when(F.col("present"), F.struct("txt", "num"))
-    distinct = F.approx_count_distinct(value, rsd) if approx else F.count_distinct(value)
-    stats = _entries(df).groupBy("column_name").agg(
+    return entries.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("present"), 1)).alias("n_present"),
         F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
         F.min("num").alias("min_num"), F.max("num").alias("max_num"),
         F.min_by("txt", "num").alias("min_num_txt"), F.max_by("txt", "num").alias("max_num_txt"),
-        distinct.cast("long").alias("n_distinct"))
+        F.count_distinct(value).cast("long").alias("n_distinct"))
+
+
+def _approx_stats(entries: DataFrame, rsd: float) -> DataFrame:
+    hashed = F.when(F.col("present"), F.xxhash64("txt", "num"))
+    first = entries.groupBy("column_name", "bucket").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("present"), 1)).alias("n_present"),
+        F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
+        F.min("num").alias("min_num"), F.max("num").alias("max_num"),
+        F.min_by("txt", "num").alias("min_num_txt"), F.max_by("txt", "num").alias("max_num_txt"),
+        F.hll_sketch_agg(hashed, _sketch_size(rsd)).alias("sketch"))
+    return first.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_present").alias("n_present"),
+        F.min("min_txt").alias("min_txt"), F.max("max_txt").alias("max_txt"),
+        F.min("min_num").alias("min_num"), F.max("max_num").alias("max_num"),
+        F.min_by("min_num_txt", "min_num").alias("min_num_txt"),
+        F.max_by("max_num_txt", "max_num").alias("max_num_txt"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("n_distinct"))
+
+
+def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
+    fields = df.schema.fields
+    if not fields:
+        return df.sparkSession.createDataFrame([], StructType([StructField(n, StringType()) for n in PROFILE_FIELDS]))
+    stats = _approx_stats(_entries(df, bucketed=True), rsd) if approx else _exact_stats(_entries(df))
     meta = df.sparkSession.createDataFrame(
         [(i, f.name, f.dataType.simpleString(), _kind(f.dataType), isinstance(f.dataType, StringType))
          for i, f in enumerate(fields)],
@@ -128,8 +166,9 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def column_profile_approx(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """As :func:`column_profile`, but distinct counts are HyperLogLog++ estimates
-    (``distinct_approx``); every other figure is exact."""
+    """As :func:`column_profile`, but distinct counts are HyperLogLog estimates
+    (``distinct_approx``) with relative standard error at most ``rsd``; every other
+    figure is exact."""
     return (_profile(df, approx=True, rsd=rsd)
             .select(*PROFILE_FIELDS, F.col("n_distinct").alias("distinct_approx")))
 
