@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.operators.aggregates import CENTRE, PERIOD, class_slice
+from vetload.plans import indicators
 from vetload.plans import reports as R
 from vetload.plans.extracts import sales_extract, sales_extract_params, stays_extract
 from vetload.plans.indicators import late_entries, sales_value_report, stay_occupancy
@@ -171,3 +172,9 @@ def late_invoice_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_value_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale value, list value and discounts per class, centre and month of the prepared extract."""
     return sales_value_report(prepared_sales(spark, tables_dir))
+
+
+def class_hours_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's share of its clinic's monthly hours in the prepared extract, and the
+    change in its hours from the previous calendar month."""
+    return indicators.class_hours_share(R.class_reports(prepared_sales(spark, tables_dir)))

@@ -396,6 +396,23 @@ FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
 GROUP BY Classificacao, Centro, Ano, Mes"""
 
 
+def class_hours_share_sql() -> str:
+    """Hours share of each class within its centre and month, and the change from the
+    previous calendar month, over the per-class report of the prepared sales extract."""
+    return f"""WITH long AS ({sales_class_report_sql()}),
+shared AS (
+  SELECT *, sum(Total_Horas) OVER (PARTITION BY Centro, Ano, Mes) AS total,
+         lag(Ano * 12 + Mes) OVER (PARTITION BY Classificacao, Centro ORDER BY Ano, Mes) AS prev_month,
+         lag(Total_Horas) OVER (PARTITION BY Classificacao, Centro ORDER BY Ano, Mes) AS prev_hours
+  FROM long)
+SELECT Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas,
+       CASE WHEN total <> 0 THEN CAST(Total_Horas AS DOUBLE) / CAST(total AS DOUBLE) END AS hours_share,
+       CAST(CASE WHEN prev_month = Ano * 12 + Mes - 1 THEN prev_hours END AS DECIMAL(14, 2)) AS previous_hours,
+       CAST(Total_Horas - CASE WHEN prev_month = Ano * 12 + Mes - 1 THEN prev_hours END AS DECIMAL(15, 2))
+         AS hours_change
+FROM shared"""
+
+
 def statements_by_job() -> dict[str, str]:
     """Plain SQL by job name, for the jobs whose result plain SQL states."""
     return {
@@ -465,4 +482,5 @@ def statements_by_job() -> dict[str, str]:
         "hospital_occupancy": HOSPITAL_OCCUPANCY_SQL,
         "late_invoice_entries": LATE_INVOICE_ENTRIES_SQL,
         "sales_value_by_class": sales_value_by_class_sql(),
+        "class_hours_share": class_hours_share_sql(),
     }

@@ -1,12 +1,15 @@
-"""Further workload indicators: hospital occupancy, late invoice entry, sales value.
+"""Further workload indicators: hospital occupancy, late invoice entry, sales value,
+and each class's share of a clinic's monthly hours.
 
 Each is one grouped aggregate on a few low-cardinality keys (centre, class or ward
 type, month), so partial aggregation keeps the shuffle at one row per group and task.
+The hours share then runs its windows over that aggregate, whose size is bounded by
+classes x centres x months, not by the fact table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vetload.functions.text import period_label
@@ -82,3 +85,25 @@ def sales_value_report(prepared: DataFrame) -> DataFrame:
                       F.col("sale_value").cast("decimal(28,2)").alias("sale_value"),
                       F.col("list_value").cast("decimal(38,5)").alias("list_value"),
                       F.col("discount").cast("decimal(28,2)").alias("discount"))
+
+
+def class_hours_share(long_report: DataFrame) -> DataFrame:
+    """Each class's share of its centre's hours in a month, and the change from the month before.
+
+    Takes the per-class long report (``Classificacao, Centro, Ano, Mes, Periodo,
+    Contagem, Total_Horas``) and adds ``hours_share``, the class's hours over all
+    classes' hours at that centre and month (NULL when those total 0);
+    ``previous_hours``, the same class and centre's hours in the previous calendar
+    month (NULL when it has no row there); and ``hours_change``, the difference.
+    """
+    month_no = F.col("Ano") * 12 + F.col("Mes")
+    centre_month = Window.partitionBy("Centro", "Ano", "Mes")
+    series = Window.partitionBy("Classificacao", "Centro").orderBy("Ano", "Mes")
+    total = F.sum("Total_Horas").over(centre_month)
+    prev_month = F.lag(month_no).over(series)
+    previous = F.when(prev_month == month_no - 1, F.lag("Total_Horas").over(series))
+    out = long_report.select(
+        "Classificacao", "Centro", "Ano", "Mes", "Periodo", "Contagem", "Total_Horas",
+        F.when(total != 0, F.col("Total_Horas").cast("double") / total.cast("double")).alias("hours_share"),
+        previous.cast("decimal(14,2)").alias("previous_hours"))
+    return out.withColumn("hours_change", (F.col("Total_Horas") - F.col("previous_hours")).cast("decimal(15,2)"))
