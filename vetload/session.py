@@ -45,8 +45,10 @@ def build_session(master: str | None = None, app_name: str = "vetload",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and reports.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as in a local
-    session, a fresh temporary folder is made and registered as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset in a local
+    session, a fresh temporary folder is made and registered as the checkpoint folder;
+    on a cluster an unset folder is an error, since a machine-local folder is not shared
+    by the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +58,9 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                           "(for example on HDFS or an object store)")
     local = tempfile.mkdtemp(prefix="vetload-")
     sc.setCheckpointDir(local)
     return local
