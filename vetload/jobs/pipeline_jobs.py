@@ -178,3 +178,8 @@ def class_hours_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each class's share of its clinic's monthly hours in the prepared extract, and the
     change in its hours from the previous calendar month."""
     return indicators.class_hours_share(R.class_reports(prepared_sales(spark, tables_dir)))
+
+
+def top_products_by_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products with the most standard hours per clinic and month of the prepared extract."""
+    return indicators.top_products_by_hours(prepared_sales(spark, tables_dir))

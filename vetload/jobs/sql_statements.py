@@ -413,6 +413,24 @@ SELECT Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas,
 FROM shared"""
 
 
+def top_products_by_hours_sql() -> str:
+    """The five products with the most standard hours per centre and month of the
+    prepared sales extract."""
+    return f"""WITH {_prepared_sales_cte()},
+per_product AS (
+  SELECT Centro, Ano, Mes, CodProduto, min(Produto) AS Produto, CAST(count(*) AS BIGINT) AS n_lines,
+         CAST(coalesce(sum(hora), 0) AS DECIMAL(14, 2)) AS hours
+  FROM prepared
+  WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL AND CodProduto IS NOT NULL
+  GROUP BY Centro, Ano, Mes, CodProduto),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY Centro, Ano, Mes
+                                    ORDER BY hours DESC, n_lines DESC, CodProduto ASC) AS INTEGER) AS rank
+  FROM per_product)
+SELECT Centro, Ano, Mes, {_PERIOD} AS Periodo, rank, CodProduto, Produto, n_lines, hours
+FROM ranked WHERE rank <= 5"""
+
+
 def statements_by_job() -> dict[str, str]:
     """Plain SQL by job name, for the jobs whose result plain SQL states."""
     return {
@@ -483,4 +501,5 @@ def statements_by_job() -> dict[str, str]:
         "late_invoice_entries": LATE_INVOICE_ENTRIES_SQL,
         "sales_value_by_class": sales_value_by_class_sql(),
         "class_hours_share": class_hours_share_sql(),
+        "top_products_by_hours": top_products_by_hours_sql(),
     }

@@ -1,10 +1,11 @@
 """Further workload indicators: hospital occupancy, late invoice entry, sales value,
-and each class's share of a clinic's monthly hours.
+each class's share of a clinic's monthly hours, and the products taking most hours.
 
 Each is one grouped aggregate on a few low-cardinality keys (centre, class or ward
 type, month), so partial aggregation keeps the shuffle at one row per group and task.
-The hours share then runs its windows over that aggregate, whose size is bounded by
-classes x centres x months, not by the fact table.
+The hours share and the top products then run their windows over that aggregate,
+whose size is bounded by classes (or products) x centres x months, not by the fact
+table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from vetload.operators.rules import ward_type
 STAY_IDENTITY = ("NumeroAnimal", "DataEntrada", "DataSaida", "IdCentro", "IdZona")
 # Days after the document date from which an invoice counts as entered late.
 LATE_ENTRY_DAYS = 7
+# Products listed per centre and month in the top-products report.
+TOP_PRODUCTS = 5
 
 
 def stay_occupancy(stay: DataFrame, company: DataFrame, ward: DataFrame) -> DataFrame:
@@ -107,3 +110,26 @@ def class_hours_share(long_report: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("Total_Horas").cast("double") / total.cast("double")).alias("hours_share"),
         previous.cast("decimal(14,2)").alias("previous_hours"))
     return out.withColumn("hours_change", (F.col("Total_Horas") - F.col("previous_hours")).cast("decimal(15,2)"))
+
+
+def top_products_by_hours(prepared: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``n`` products with the most standard hours per centre and month of creation.
+
+    Products are told apart by ``CodProduto``; ``Produto`` is the first of the names the
+    code carries. Ties in hours go to the product with more lines, then to the lower
+    code, so the list is the same on every run. Lines without a centre, year, month or
+    product code are left out. ``rank`` counts from 1.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    keys = ("Centro", "Ano", "Mes")
+    cond = F.col("CodProduto").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    per_product = (prepared.where(cond).groupBy(*keys, "CodProduto")
+                   .agg(F.min("Produto").alias("Produto"), F.count(F.lit(1)).alias("n_lines"),
+                        F.coalesce(F.sum("hora"), F.lit(0)).cast("decimal(14,2)").alias("hours")))
+    order = Window.partitionBy(*keys).orderBy(F.desc("hours"), F.desc("n_lines"), F.asc("CodProduto"))
+    ranked = per_product.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(*keys, period_label("Ano", "Mes").alias("Periodo"), "rank", "CodProduto", "Produto",
+                         "n_lines", "hours")
