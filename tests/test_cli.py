@@ -4,8 +4,9 @@ from vetload.cli import main, parser
 
 
 def test_parser_commands():
-    args = parser().parse_args(["run", "--tables", "t", "--snapshots", "s", "--reports", "r", "--csv"])
-    assert args.command == "run" and args.csv
+    args = parser().parse_args(["run", "--tables", "t", "--snapshots", "s", "--reports", "r", "--csv",
+                                "--periods", "2023-01, 2023-02"])
+    assert args.command == "run" and args.csv and args.periods == "2023-01, 2023-02"
 
 
 def test_extract_then_report(spark, small_dir, scratch):

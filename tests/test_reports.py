@@ -126,3 +126,15 @@ def test_extract_and_report_equals_direct_report(spark, small_dir, scratch):
     via = extract_and_report(tables, os.path.join(scratch, "s"), os.path.join(scratch, "r"), as_of=as_of)
     assert sorted(map(tuple, via.collect())) == direct
     assert len([d for d in os.listdir(os.path.join(scratch, "s")) if d.startswith("dados_vendas_")]) == 1
+
+
+def test_end_to_end_with_fixed_periods(spark, small_dir, scratch):
+    tables = read_tables(spark, small_dir)
+    reports = os.path.join(scratch, "r")
+    extract_and_report(tables, os.path.join(scratch, "s"), reports, as_of=dt.datetime(2027, 1, 1),
+                       periods=["2024-06", "2023-01"])
+    run = os.path.join(reports, os.listdir(reports)[0])
+    matrices = [name for name in os.listdir(run) if not name.startswith("_")]
+    assert matrices
+    for name in matrices:
+        assert spark.read.parquet(os.path.join(run, name)).columns == ["Centro", "2023-01", "2024-06"]

@@ -2,7 +2,7 @@
 
     python -m vetload extract  --tables DIR --snapshots DIR [--as-of TS] [--name NAME]
     python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH] [--csv] [--periods P,...]
-    python -m vetload run      --tables DIR --snapshots DIR --reports DIR [--as-of TS] [--csv]
+    python -m vetload run      --tables DIR --snapshots DIR --reports DIR [--as-of TS] [--csv] [--periods P,...]
     python -m vetload stays    --tables DIR --out DIR
     python -m vetload stream   --tables DIR --snapshot DIR --checkpoint DIR [--continuous SECONDS]
 
@@ -26,6 +26,10 @@ def _timestamp(text: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(text) if text else None
 
 
+def _periods(text: str | None) -> list[str] | None:
+    return [p.strip() for p in text.split(",") if p.strip()] if text else None
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="vetload", description="Clinic workload reports on Spark")
     sub = p.add_subparsers(dest="command", required=True)
@@ -49,6 +53,7 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--reports", required=True)
     a.add_argument("--as-of")
     a.add_argument("--csv", action="store_true")
+    a.add_argument("--periods", help="comma-separated YYYY-MM columns for every matrix")
 
     s = sub.add_parser("stays", help="list hospital stays with ward type, newest first")
     s.add_argument("--tables", required=True)
@@ -75,11 +80,12 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         out = workload_report(spark, snapshot=args.snapshot, snapshot_root=args.snapshots,
                               output_root=args.reports, fmt="csv" if args.csv else "parquet",
-                              periods=args.periods.split(",") if args.periods else None)
+                              periods=_periods(args.periods))
         print(f"report rows: {out.count()}")
     elif args.command == "run":
         out = extract_and_report(read_tables(spark, args.tables, SALES_TABLES), args.snapshots, args.reports,
-                                 as_of=_timestamp(args.as_of), fmt="csv" if args.csv else "parquet")
+                                 as_of=_timestamp(args.as_of), fmt="csv" if args.csv else "parquet",
+                                 periods=_periods(args.periods))
         print(f"report rows: {out.count()}")
     elif args.command == "stays":
         t = read_tables(spark, args.tables, STAY_TABLES)

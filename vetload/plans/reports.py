@@ -220,11 +220,13 @@ def extract_to_snapshot(tables: dict[str, DataFrame], snapshot_root: str, name:
 
 def extract_and_report(tables: dict[str, DataFrame], snapshot_root: str, output_root: str | None = None,
                        as_of: dt.datetime | str | None = None, run_time: dt.datetime | None = None,
-                       name: str | None = None, fmt: str = "parquet") -> DataFrame:
+                       name: str | None = None, fmt: str = "parquet",
+                       periods: list[str] | None = None) -> DataFrame:
     """End to end from the source tables: extract, save a snapshot, prepare, report.
 
     The report is computed from the saved snapshot, not from the source tables. An empty
-    extract saves and writes nothing and returns no rows.
+    extract saves and writes nothing and returns no rows. ``periods`` fixes the matrix
+    columns as in :func:`write_class_matrices`.
     """
     fact = sales_extract(tables, as_of=as_of)
     spark = fact.sparkSession
@@ -232,16 +234,18 @@ def extract_and_report(tables: dict[str, DataFrame], snapshot_root: str, output_
     if path is None:
         return _empty_report(spark)
     long_report, _ = report_from_prepared(spark, prepare_sales(read_snapshot(spark, path)),
-                                          _report_root(spark, output_root), run_time, fmt)
+                                          _report_root(spark, output_root), run_time, fmt, periods)
     return long_report
 
 
 def extract_params_and_report(tables: dict[str, DataFrame], snapshot_root: str,
                               output_root: str | None = None, start: dt.date | str | None = None,
                               end: dt.date | str | None = None, run_time: dt.datetime | None = None,
-                              name: str | None = None, fmt: str = "parquet") -> DataFrame:
+                              name: str | None = None, fmt: str = "parquet",
+                              periods: list[str] | None = None) -> DataFrame:
     """End to end with the parameterised extract (date parameters, creation time rounded
-    to the minute): extract, save a snapshot, prepare, report."""
+    to the minute): extract, save a snapshot, prepare, report. ``periods`` fixes the
+    matrix columns as in :func:`write_class_matrices`."""
     kwargs = {"end": end}
     if start is not None:
         kwargs["start"] = start
@@ -251,7 +255,7 @@ def extract_params_and_report(tables: dict[str, DataFrame], snapshot_root: str,
     if path is None:
         return _empty_report(spark)
     long_report, _ = report_from_prepared(spark, prepare_sales(read_snapshot(spark, path)),
-                                          _report_root(spark, output_root), run_time, fmt)
+                                          _report_root(spark, output_root), run_time, fmt, periods)
     return long_report
 
 
