@@ -6,7 +6,7 @@ for each service class. It is a set of ``DataFrame -> DataFrame`` transforms and
 
 * ``vetload.functions``  column builders: cleaning, dates, money, labels, prices
 * ``vetload.operators``  rules, filters, joins, aggregates, profiling, schema checks
-* ``vetload.plans``      the composite jobs: extracts, preparation, reports
+* ``vetload.plans``      the composite jobs: extracts, preparation, reports, further indicators
 * ``vetload.sources``    source tables, snapshots, JDBC, saved SQL, report writers
 * ``vetload.streaming``  incremental snapshot and streaming report
 * ``vetload.jobs``       ready-made jobs over a folder of source tables
