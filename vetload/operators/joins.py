@@ -88,7 +88,9 @@ def hot_keys(df: DataFrame, columns: list[str], support: float = HOT_KEY_SUPPORT
     A value is hot when the sample holds it at least ``support`` of the time and at
     least ``min_count`` times (so a small table, which cannot be skewed enough to
     matter, has none). At most ``max_keys`` values per column are returned, most
-    frequent first, so the list stays bounded whatever the table size.
+    frequent first, so the list stays bounded whatever the table size. The list only
+    chooses which keys are salted: every key, listed or not, still joins exactly, and
+    unlisted heavy keys are left to adaptive execution's skew-join splitting.
     """
     sample = df.select(*columns).sample(fraction=fraction, seed=seed)
     n = sample.count()
