@@ -431,6 +431,10 @@ SELECT Centro, Ano, Mes, {_PERIOD} AS Periodo, rank, CodProduto, Produto, n_line
 FROM ranked WHERE rank <= 5"""
 
 
+# Narrowing integer types never changes a value: the narrowed headers equal the headers.
+NARROWED_DOCUMENTS_SQL = "SELECT * FROM doc_header"
+
+
 def statements_by_job() -> dict[str, str]:
     """Plain SQL by job name, for the jobs whose result plain SQL states."""
     return {
@@ -502,4 +506,5 @@ def statements_by_job() -> dict[str, str]:
         "sales_value_by_class": sales_value_by_class_sql(),
         "class_hours_share": class_hours_share_sql(),
         "top_products_by_hours": top_products_by_hours_sql(),
+        "narrowed_documents": NARROWED_DOCUMENTS_SQL,
     }
