@@ -49,3 +49,30 @@ def test_null_keys_are_spread_in_shuffle_joins(spark, small_dir):
         assert f"SortMergeJoin [{key}#" in plan
         line = next(ln for ln in plan.splitlines() if f"SortMergeJoin [{key}#" in ln)
         assert "__spread" in line.split("]")[0]
+
+
+def test_top_products_keep_a_partial_top_n_before_the_shuffle(spark, small_dir):
+    from vetload.plans.indicators import top_products_by_hours
+
+    plan = plan_text(top_products_by_hours(prepare_sales(read_table(spark, small_dir, "invoice_snapshot"))))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+    partial = next(i for i, ln in enumerate(plan.splitlines()) if "WindowGroupLimit" in ln and "Partial" in ln)
+    assert any("Exchange" in ln for ln in plan.splitlines()[:partial])
+
+
+def test_approx_profile_merges_sketches_in_two_levels(spark, small_dir):
+    from vetload.operators.profiling import column_profile_approx
+
+    plan = plan_text(column_profile_approx(read_table(spark, small_dir, "doc_line")))
+    aggregates = [ln for ln in plan.splitlines() if "Aggregate(keys=" in ln]
+
+    def keys(ln):
+        return ln.split("keys=[", 1)[1].split("]", 1)[0]
+
+    # sketches are built per (column, bucket of input partitions) ...
+    assert any("partial_hll_sketch_agg" in ln and "column_name" in keys(ln) and "bucket" in keys(ln)
+               for ln in aggregates)
+    # ... and only then merged per column
+    assert any("hll_union_agg" in ln and "bucket" not in keys(ln) and "column_name" in keys(ln)
+               for ln in aggregates)
+    assert "Exchange hashpartitioning(column_name" in plan
