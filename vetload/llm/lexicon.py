@@ -2,8 +2,8 @@
 
 Words are byte strings. Equal endings share their states, and each edge carries how many
 words sort before it, so the sum along a word's path is the word's place in the sorted
-list; that place leads to the word's output ids. The states lie in a double array: the
-edge of state s and byte c is slot base[s] + c, and belongs to s when owner[slot] == s.
+list; that place leads to the word's output ids. The edges lie in a table with a row for
+each state and a column for each byte that occurs in words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import mmap
 from array import array
 
-SECTIONS = 7  # base, final, owner, target, skipped, offsets, ids
+SECTIONS = 6  # column, final, target, skipped, offsets, ids
 
 
 def _shared_states(words: list[bytes]) -> tuple[list[dict[int, int]], list[bool], int]:
@@ -55,34 +55,24 @@ def compile_lexicon(outputs: dict[bytes, list[int]]) -> bytes:
     for out, is_final in zip(edges, final):
         n_words.append(is_final + sum(n_words[t] for t in out.values()))
 
-    base, owner, target, skipped = [0] * len(edges), [-1] * 256, [0] * 256, [0] * 256
-    first_free = 0
-    for state in sorted(range(len(edges)), key=lambda s: -len(edges[s])):
-        out = edges[state]
-        if not out:
-            continue
-        while first_free < len(owner) and owner[first_free] >= 0:
-            first_free += 1
-        at = max(0, first_free - min(out))
-        while any(at + c < len(owner) and owner[at + c] >= 0 for c in out):
-            at += 1
-        grow = at + 256 - len(owner)
-        if grow > 0:
-            owner.extend([-1] * grow)
-            target.extend([0] * grow)
-            skipped.extend([0] * grow)
-        base[state] = at
+    column = [0] * 256  # column 0 has no edges; it stands for bytes that no word uses
+    for i, c in enumerate(sorted({c for out in edges for c in out}), 1):
+        column[c] = i
+    width = 1 + max(column)
+    target, skipped = array("i", [-1]) * (width * len(edges)), array("i", [0]) * (width * len(edges))
+    for state, out in enumerate(edges):
         before = int(final[state])
         for c in sorted(out):
-            owner[at + c], target[at + c], skipped[at + c] = state, out[c], before
+            slot = state * width + column[c]
+            target[slot], skipped[slot] = out[c], before
             before += n_words[out[c]]
 
     offsets, ids = [0], []
     for word in words:
         ids.extend(outputs[word])
         offsets.append(len(ids))
-    parts = [array("i", x) for x in (base, [int(f) for f in final], owner, target, skipped, offsets, ids)]
-    header = array("i", [root, *(len(p) for p in parts)])
+    parts = [array("i", x) for x in (column, map(int, final), target, skipped, offsets, ids)]
+    header = array("i", [root, width, *(len(p) for p in parts)])
     return b"".join(p.tobytes() for p in (header, *parts))
 
 
@@ -92,23 +82,23 @@ class Lexicon:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             numbers = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)).cast("i")
-        self.root, *lengths = numbers[: SECTIONS + 1]
-        at, parts = SECTIONS + 1, []
+        self.root, self.width, *lengths = numbers[: SECTIONS + 2]
+        at, parts = SECTIONS + 2, []
         for length in lengths:
             parts.append(numbers[at : at + length])
             at += length
-        self.base, self.final, self.owner, self.target, self.skipped, self.offsets, self.ids = parts
+        self.column, self.final, self.target, self.skipped, self.offsets, self.ids = parts
 
     def get(self, word: bytes) -> bytes | None:
         """The word's ids as little-endian 32-bit integers, or None for an unknown word."""
         state, place = self.root, 0
-        base, owner, target, skipped = self.base, self.owner, self.target, self.skipped
+        column, target, skipped, width = self.column, self.target, self.skipped, self.width
         for c in word:
-            slot = base[state] + c
-            if owner[slot] != state:
+            slot = state * width + column[c]
+            state = target[slot]
+            if state < 0:
                 return None
             place += skipped[slot]
-            state = target[slot]
         if not self.final[state]:
             return None
         return self.ids[self.offsets[place] : self.offsets[place + 1]].tobytes()
