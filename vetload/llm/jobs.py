@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.llm.bpe import BpeCodec
+from vetload.llm.quality_rules import passes, rule_ledger
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +30,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     codec = BpeCodec(spark, word_tokenizer(), documents)
     return codec.decode(codec.encode(documents)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements and failed quality rules of every document, and whether the policy keeps it."""
+    ledger = rule_ledger(_table(spark, tables_dir, "documents"))
+    return ledger.select("*", (~passes("base-1")).alias("base_failed"), passes("web-1").alias("kept"))
