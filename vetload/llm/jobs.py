@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from vetload.llm.bpe import BpeCodec
 from vetload.llm.quality_rules import passes, rule_ledger
+from vetload.llm.simhash import near_duplicate_groups
+from vetload.llm.url_rules import judge_urls, mine_url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,15 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements and failed quality rules of every document, and whether the policy keeps it."""
     ledger = rule_ledger(_table(spark, tables_dir, "documents"))
     return ledger.select("*", (~passes("base-1")).alias("base_failed"), passes("web-1").alias("kept"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL; rules are mined from page quality labels."""
+    pages = _table(spark, tables_dir, "pages")
+    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("unwanted"))
+    return judge_urls(pages, mine_url_rules(pages.select("page_id", "url").join(labels, "page_id")))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"))
