@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.llm.bpe import BpeCodec
+from vetload.llm.factorisation import score_quality, train_quality_model
+from vetload.llm.labels import held_out
+from vetload.llm.packing import packed_documents
 from vetload.llm.quality_rules import passes, rule_ledger
 from vetload.llm.simhash import near_duplicate_groups
+from vetload.llm.toxicity import score_toxicity, train_toxicity_model
 from vetload.llm.url_rules import judge_urls, mine_url_rules
 
 
@@ -50,3 +54,25 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, by a model trained on labelled documents."""
+    documents = _table(spark, tables_dir, "documents")
+    model = train_quality_model(documents, _table(spark, tables_dir, "labels"))
+    return score_quality(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model trained on labelled documents."""
+    documents = _table(spark, tables_dir, "documents")
+    model = train_toxicity_model(documents, _table(spark, tables_dir, "labels"))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document, or piece of a long one, in sequences of 4096 tokens."""
+    documents = _table(spark, tables_dir, "documents")
+    return packed_documents(BpeCodec(spark, word_tokenizer(), documents).encode(documents))
