@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from vetload.llm.bpe import BpeCodec
 from vetload.llm.factorisation import score_quality, train_quality_model
 from vetload.llm.labels import held_out
+from vetload.llm.licenses import license_notices
 from vetload.llm.packing import packed_documents
 from vetload.llm.quality_rules import passes, rule_ledger
+from vetload.llm.repeats import without_repeats
 from vetload.llm.simhash import near_duplicate_groups
+from vetload.llm.storage import write_and_read
 from vetload.llm.toxicity import score_toxicity, train_toxicity_model
 from vetload.llm.url_rules import judge_urls, mine_url_rules
+from vetload.llm.vector_search import binary_codes, nearest_codes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +80,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document, or piece of a long one, in sequences of 4096 tokens."""
     documents = _table(spark, tables_dir, "documents")
     return packed_documents(BpeCodec(spark, word_tokenizer(), documents).encode(documents))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents, one row per notice."""
+    return license_notices(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by binary code, of every vector whose id is divisible by 20."""
+    codes = write_and_read(binary_codes(_table(spark, tables_dir, "embeddings")), "codes")
+    return nearest_codes(codes, codes.filter("vec_id % 20 = 0"))
+
+
+def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    return without_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
