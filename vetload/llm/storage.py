@@ -27,9 +27,14 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """
     name = f"{name}-{hashlib.sha256(content).hexdigest()[:16]}"
     sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/{uuid.uuid4().hex}/{name}")
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
-    out.write(content)
-    out.close()
+    path_of = sc._jvm.org.apache.hadoop.fs.Path
+    path = path_of(f"{work_dir(spark)}/files/{name}")  # one place for one content: Spark refuses a second one
+    files = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        part = path_of(f"{work_dir(spark)}/files/{uuid.uuid4().hex}")
+        out = files.create(part)
+        out.write(content)
+        out.close()
+        files.rename(part, path)
     sc.addFile(path.toString())
     return name

@@ -46,10 +46,10 @@ def fit(texts: list[str], labels: list[float], dimensions: int = 4, rounds: int
     if not texts:
         return np.zeros(BUCKETS + 1)
     numbers: dict[str, int] = {}
-    sequence, starts, owner, first, words_of_text = [], [], [], [], []
+    sequence, starts, owner, first, n_words = [], [], [], [], []
     for t, text in enumerate(texts):
         words = text.lower().split() or [""]
-        words_of_text.append(words)
+        n_words.append(len(words))
         first.append(len(starts))
         starts += [len(sequence) + p for p in _passages(len(words))]
         owner += [t] * (len(starts) - len(owner))
@@ -58,8 +58,8 @@ def fit(texts: list[str], labels: list[float], dimensions: int = 4, rounds: int
     spans = np.array([len(g) for g in grams])
     word_of = np.repeat(np.arange(len(grams)), spans)
     gram = np.concatenate([np.array(g) for g in grams])
-    length = np.array([len(w) for w in words_of_text])
-    pairs = np.unique(np.repeat(np.arange(len(texts)), length) * len(numbers) + np.array(sequence))
+    del grams
+    pairs = np.unique(np.repeat(np.arange(len(texts)), n_words) * len(numbers) + np.array(sequence))
     texts_with = np.bincount(pairs % len(numbers), minlength=len(numbers))
     known = np.bincount(gram, texts_with[word_of], BUCKETS)[gram] >= MIN_TEXTS
     used, gram = np.unique(gram[known], return_inverse=True)
