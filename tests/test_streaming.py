@@ -75,3 +75,47 @@ def test_streaming_report_with_restart_and_late_rows(spark, small_dir, scratch):
     got = read_latest_totals(spark, out)
     want = class_reports(prepare_sales(read_table(spark, small_dir, "invoice_snapshot")))
     assert bag(got.collect()) == bag(want.collect())
+
+
+def as_folder(spark, src_dir, dst_dir, name):
+    """Write a table the way Spark does: a folder of part files."""
+    spark.read.parquet(os.path.join(src_dir, f"{name}.parquet")).repartition(3).write.parquet(
+        os.path.join(dst_dir, f"{name}.parquet"))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch):
+    link_tables(small_dir, scratch, [t for t in SALES_TABLES if t != "doc_line"])
+    for name in ("doc_line", "invoice_snapshot"):
+        as_folder(spark, small_dir, scratch, name)
+    snap, totals = os.path.join(scratch, "snap"), os.path.join(scratch, "totals")
+    start_incremental_snapshot(spark, scratch, snap, snap + "_ckpt", as_of=AS_OF).awaitTermination()
+    want = sales_extract(read_tables(spark, small_dir), as_of=AS_OF)
+    assert bag(read_incremental_snapshot(spark, snap).collect()) == bag(want.collect())
+    start_workload_stream(spark, scratch, totals, totals + "_ckpt").awaitTermination()
+    want = class_reports(prepare_sales(read_table(spark, small_dir, "invoice_snapshot")))
+    assert bag(read_latest_totals(spark, totals).collect()) == bag(want.collect())
+
+
+def test_documents_may_arrive_after_the_start(spark, small_dir, scratch):
+    src = os.path.join(scratch, "tables")
+    os.makedirs(src)
+    link_tables(small_dir, src, [t for t in SALES_TABLES if t not in ("doc_line", "doc_header")])
+    headers = pq.read_table(os.path.join(small_dir, "doc_header.parquet"))
+    lines = pq.read_table(os.path.join(small_dir, "doc_line.parquet"))
+    header_file = os.path.join(src, "doc_header.parquet")
+    pq.write_table(headers.slice(0, 0), header_file)
+    pq.write_table(lines.slice(0, 0), os.path.join(src, "doc_line_0.parquet"))
+    snap = os.path.join(scratch, "snap")
+    query = start_incremental_snapshot(spark, src, snap, snap + "_ckpt", as_of=AS_OF, available_now=False,
+                                       processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert read_incremental_snapshot(spark, snap).count() == 0
+        pq.write_table(headers, header_file)
+        pq.write_table(lines, os.path.join(scratch, "arriving"))
+        os.rename(os.path.join(scratch, "arriving"), os.path.join(src, "doc_line_1.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = sales_extract(read_tables(spark, small_dir), as_of=AS_OF)
+    assert bag(read_incremental_snapshot(spark, snap).collect()) == bag(want.collect())

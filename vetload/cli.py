@@ -1,7 +1,7 @@
 """Command line: run the jobs on a cluster with ``spark-submit`` or locally.
 
-    python -m vetload extract  --tables DIR --snapshots DIR [--as-of TS] [--name NAME]
-    python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH] [--csv] [--periods P,...]
+    python -m vetload extract  --tables DIR --snapshots DIR [--as-of TS] [--name NAME] [--query FILE] [--arg NAME=VALUE]
+    python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH | --older N] [--csv] [--periods P,...]
     python -m vetload run      --tables DIR --snapshots DIR --reports DIR [--as-of TS] [--csv] [--periods P,...]
     python -m vetload stays    --tables DIR --out DIR
     python -m vetload stream   --tables DIR --snapshot DIR --checkpoint DIR [--continuous SECONDS]
@@ -16,7 +16,7 @@ import datetime as dt
 import sys
 
 from vetload.plans.extracts import stays_extract
-from vetload.plans.reports import extract_and_report, extract_to_snapshot, workload_report
+from vetload.plans.reports import extract_and_report, extract_to_snapshot, query_to_snapshot, workload_report
 from vetload.session import build_session
 from vetload.sources.tables import SALES_TABLES, STAY_TABLES, read_tables
 from vetload.streaming.incremental import start_incremental_snapshot
@@ -40,9 +40,13 @@ def parser() -> argparse.ArgumentParser:
     e.add_argument("--as-of", help="run time, ISO format (default: now)")
     e.add_argument("--name", help="snapshot name (default: dados_vendas_<YYYYmmdd_HHMMSS>)")
 
+    e.add_argument("--query", help="a saved .sql query to run instead of the sales extract")
+    e.add_argument("--arg", action="append", default=[], help="a named parameter of the query, NAME=VALUE")
+
     r = sub.add_parser("report", help="report from a saved snapshot (the newest by default)")
     r.add_argument("--snapshots", help="snapshot root folder")
     r.add_argument("--snapshot", help="one snapshot folder")
+    r.add_argument("--older", type=int, default=0, metavar="N", help="take the N-th snapshot before the newest")
     r.add_argument("--reports", required=True, help="report root folder")
     r.add_argument("--csv", action="store_true", help="write matrices as CSV instead of Parquet")
     r.add_argument("--periods", help="comma-separated YYYY-MM columns for every matrix (default: those present)")
@@ -71,8 +75,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(app_name=f"vetload-{args.command}")
     if args.command == "extract":
-        rows = extract_to_snapshot(read_tables(spark, args.tables, SALES_TABLES), args.snapshots,
-                                   name=args.name, as_of=_timestamp(args.as_of))
+        tables = read_tables(spark, args.tables, SALES_TABLES)
+        if args.query:
+            rows = query_to_snapshot(tables, args.snapshots, args.query, dict(a.split("=", 1) for a in args.arg), args.name)
+        else:
+            rows = extract_to_snapshot(tables, args.snapshots, name=args.name, as_of=_timestamp(args.as_of))
         print(f"snapshot rows: {rows.count()}")
     elif args.command == "report":
         if not (args.snapshot or args.snapshots):
@@ -80,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         out = workload_report(spark, snapshot=args.snapshot, snapshot_root=args.snapshots,
                               output_root=args.reports, fmt="csv" if args.csv else "parquet",
-                              periods=_periods(args.periods))
+                              periods=_periods(args.periods), n=args.older)
         print(f"report rows: {out.count()}")
     elif args.command == "run":
         out = extract_and_report(read_tables(spark, args.tables, SALES_TABLES), args.snapshots, args.reports,

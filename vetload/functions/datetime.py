@@ -12,11 +12,11 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 # Text accepted as a wall-clock timestamp: yyyy-MM-dd, a space or T, HH:mm:ss and an
 # optional fraction of a second. Anything else, zone suffixes included, is rejected.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # An integer with optional sign and surrounding spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # A number with an optional decimal point and surrounding spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 DEFAULT_YEAR = 2023
 DEFAULT_MONTH = 1
@@ -99,8 +99,8 @@ def as_wall_clock(df: DataFrame, name: str, zone: str | None = None, fmt: str |
 def nanos_to_wall_clock(c: Column | str) -> Column:
     """Nanoseconds since 1970-01-01 (wall clock) as a microsecond ``timestamp_ntz``."""
     nanos = _col(c)
-    micros = (nanos - F.pmod(nanos, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_add("MICROSECOND", micros.cast("long"), F.expr(_EPOCH_NTZ))
+    micros = F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
 def year_of(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ ZONE_SUFFIXES = (" -03", " +00", " GMT")
 ZONE_MARKERS = ("-03", "+00", "GMT")
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

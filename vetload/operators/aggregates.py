@@ -105,7 +105,7 @@ def period_cells(long_table: DataFrame, keys: Sequence[str], values: Sequence[st
     The maps hold at most one entry per month, so rows stay small; this replaces a
     pivot, whose per-value aggregate expressions are slow to plan and run.
     """
-    sums = long_table.groupBy(*keys, PERIOD).agg(*[F.sum(v).alias(v) for v in values])
+    sums = long_table.where(F.col(PERIOD).isNotNull()).groupBy(*keys, PERIOD).agg(*[F.sum(v).alias(v) for v in values])
     return sums.groupBy(*keys).agg(*[
         F.map_from_entries(F.collect_list(F.struct(F.col(PERIOD), F.col(v)))).alias(v) for v in values])
 

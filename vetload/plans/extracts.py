@@ -154,10 +154,10 @@ def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
                      "Quantidade", "PV", "ValorTotal", "SubTotalDescontos"))
     cart = tables["cart_line"].select(F.col("Id").alias("IdLinhaCarrinhoVendas"),
                                       F.col("DataCriacao").alias("CarrinhoCriacao"))
-    lines = left_join_spread_nulls(lines, cart, "IdLinhaCarrinhoVendas", "IdLinhaCarrinhoVendas")
-
-    return (hdr.join(lines, on="Id", how="inner")
+    sold = (hdr.join(lines, on="Id", how="inner")
             .join(catalogue, on=["NumeroProduto", "IdCentro"], how="inner"))
+    # last, so that only lines of the chosen documents are dealt out to meet the carts
+    return left_join_spread_nulls(sold, cart, "IdLinhaCarrinhoVendas", "IdLinhaCarrinhoVendas")
 
 
 def _fact_values() -> dict[str, object]:

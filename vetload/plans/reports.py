@@ -48,6 +48,7 @@ from vetload.sources.exports import (
     run_folder_name,
     write_matrices,
 )
+from vetload.sources.saved_query import run_saved_query
 from vetload.sources.snapshots import path_exists, read_latest_snapshot, read_snapshot, write_snapshot
 
 CLASS_REPORT_SCHEMA = StructType([
@@ -174,11 +175,11 @@ def _report_root(spark: SparkSession, output_root: str | None) -> str:
 def workload_report(spark: SparkSession, snapshot: DataFrame | str | None = None,
                     snapshot_root: str | None = None, output_root: str | None = None,
                     run_time: dt.datetime | None = None, fmt: str = "parquet",
-                    periods: list[str] | None = None) -> DataFrame:
+                    periods: list[str] | None = None, n: int = 0) -> DataFrame:
     """The flagship job: load a snapshot, classify and prepare it, and report.
 
     ``snapshot`` is a DataFrame or a path; without it the newest snapshot under
-    ``snapshot_root`` is read. An empty input, or one lacking ``Secao`` or ``Familia``,
+    ``snapshot_root`` is read, or with ``n`` the n-th before it. An empty input, or one lacking ``Secao`` or ``Familia``,
     is rejected. Writes one count and one hours matrix per class under a run folder of
     ``output_root`` and returns the per-class long report
     (``Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas``). ``periods``
@@ -187,7 +188,7 @@ def workload_report(spark: SparkSession, snapshot: DataFrame | str | None = None
     if snapshot is None:
         if snapshot_root is None:
             raise ValueError("name a snapshot or a snapshot root")
-        df = read_latest_snapshot(spark, snapshot_root)
+        df = read_latest_snapshot(spark, snapshot_root, n)
     elif isinstance(snapshot, str):
         df = read_snapshot(spark, snapshot)
     else:
@@ -218,6 +219,16 @@ def extract_to_snapshot(tables: dict[str, DataFrame], snapshot_root: str, name:
     return read_snapshot(spark, path)
 
 
+def query_to_snapshot(tables: dict[str, DataFrame], snapshot_root: str, query_path: str | None = None,
+                      args: dict[str, object] | None = None, name: str | None = None,
+                      run_time: dt.datetime | None = None) -> DataFrame:
+    """Run a saved query with its named parameters, save the result as a snapshot and
+    return the saved rows. Without a path the bundled sales extract runs."""
+    result = run_saved_query(next(iter(tables.values())).sparkSession, tables, query_path, args)
+    path = write_snapshot(result, snapshot_root, name=name, run_time=run_time)
+    return result.limit(0) if path is None else read_snapshot(result.sparkSession, path)
+
+
 def extract_and_report(tables: dict[str, DataFrame], snapshot_root: str, output_root: str | None = None,
                        as_of: dt.datetime | str | None = None, run_time: dt.datetime | None = None,
                        name: str | None = None, fmt: str = "parquet",
@@ -261,6 +272,6 @@ def extract_params_and_report(tables: dict[str, DataFrame], snapshot_root: str,
 
 __all__ = [
     "ReportRun", "class_reports", "class_slice", "extract_and_report", "extract_params_and_report",
-    "extract_to_snapshot", "overall_report", "report_from_prepared", "workload_report",
+    "extract_to_snapshot", "overall_report", "query_to_snapshot", "report_from_prepared", "workload_report",
     "write_class_matrices", "write_overall_matrices", "COUNT_SUFFIX", "HOURS_SUFFIX",
 ]

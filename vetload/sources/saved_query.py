@@ -34,11 +34,16 @@ def run_saved_query(spark: SparkSession, tables: dict[str, DataFrame], path: str
     """Register ``tables`` as views and run the saved query with named parameters.
 
     For the bundled sales extract, ``args`` may set ``start`` and ``as_of`` (timestamps or
-    text); an empty ``as_of`` means the run time.
+    text); an empty ``as_of`` means the run time. Text that is no date or timestamp is an
+    error.
     """
     register_views(tables)
     text = read_query_text(spark, path)
     params = dict(DEFAULT_ARGS) if path is None else {}
     for key, value in (args or {}).items():
         params[key] = value.isoformat(sep=" ") if isinstance(value, (dt.datetime, dt.date)) else value
+    if path is None:
+        for key in DEFAULT_ARGS:
+            if params[key]:
+                dt.datetime.fromisoformat(str(params[key]))
     return spark.sql(text, args=params or None)

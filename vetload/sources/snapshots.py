@@ -103,19 +103,18 @@ def read_snapshot(spark: SparkSession, path: str,
     """Load a snapshot. Timestamps stored with nanosecond precision are supported.
 
     Spark cannot read nanosecond Parquet timestamps directly. When the plain read
-    refuses them, the file is read with nanoseconds as integers and the timestamp
-    columns (``nanos_columns``, by default ``DataCriacao`` and ``DataExecucao`` where
-    they come back as integers) become microsecond wall-clock timestamps.
+    refuses them, the session is set to read nanoseconds as integers. On every read,
+    timestamp columns (``nanos_columns``, by default ``DataCriacao`` and ``DataExecucao``)
+    that come as integers become microsecond wall-clock timestamps.
     """
     try:
         df = spark.read.parquet(path)
         df.schema  # forces schema resolution
-        return df
     except Exception as exc:  # the refusal names the Parquet type
         if "TIMESTAMP(NANOS" not in str(exc):
             raise
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    df = spark.read.parquet(path)
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        df = spark.read.parquet(path)
     wanted = nanos_columns if nanos_columns is not None else TIMESTAMP_COLUMNS
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[
@@ -123,23 +122,24 @@ def read_snapshot(spark: SparkSession, path: str,
         for c in df.columns])
 
 
-def list_snapshots(spark: SparkSession, root: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Saved snapshots under ``root``: ``snapshot, path, modified`` (newest file time),
-    newest first. Only file metadata is read, never file contents."""
-    root = root.rstrip("/")
+    newest first. Whatever lies directly under ``root`` is a snapshot, under any name;
+    names starting with ``_`` or ``.`` are unfinished. Only file metadata is read."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(root)
+    root = folder.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(folder).toString().rstrip("/")
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet")
              .load(root)
              .select("path", "modificationTime"))
-    rel = F.regexp_extract(F.col("path"), r"^(.*?/" + prefix + r"[^/]*)/", 1)
-    return (files.withColumn("snapshot_path", rel)
-            .where(F.col("snapshot_path") != "")
-            .where(~F.col("snapshot_path").contains("/_staging-"))
-            .groupBy("snapshot_path")
+    name = F.substring_index(F.expr(f"substring(path, {len(root) + 2})"), "/", 1)
+    return (files.withColumn("snapshot", name)
+            .where(~F.col("snapshot").rlike("^[_.]"))
+            .groupBy("snapshot")
             .agg(F.max("modificationTime").alias("modified"))
-            .select(F.regexp_extract("snapshot_path", r"([^/]+)$", 1).alias("snapshot"),
-                    F.col("snapshot_path").alias("path"), "modified")
+            .select("snapshot", F.concat(F.lit(f"{root}/"), "snapshot").alias("path"), "modified")
             .orderBy(F.desc("modified"), F.desc("snapshot")))
 
 

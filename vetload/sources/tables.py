@@ -2,8 +2,8 @@
 
 Names of tables and columns follow the source system. Money is ``decimal(18,2)``,
 quantities ``decimal(12,3)`` and times are zone-free wall-clock timestamps.
-Reading with a declared schema skips schema inference, fails fast on a drifted
-file and lets Catalyst prune columns and push filters into the Parquet scan.
+A table that lacks a declared column is refused, since reading it with the declared
+schema would fill the column with NULL.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from vetload.operators.validate import InputError, missing_columns
+
 MONEY = DecimalType(18, 2)
 QUANTITY = DecimalType(12, 3)
 LIST_VALUE = DecimalType(31, 5)
@@ -85,8 +87,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one source table from ``<tables_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one source table from ``<tables_dir>/<name>.parquet`` with its declared schema.
+
+    Raises :class:`InputError` naming the columns that the stored table lacks.
+    """
+    path = table_path(tables_dir, name)
+    lacking = missing_columns(spark.read.parquet(path), SCHEMAS[name].names)
+    if lacking:
+        raise InputError(f"table {name} lacks column(s): {', '.join(lacking)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, tables_dir: str,
@@ -98,13 +107,13 @@ def read_tables(spark: SparkSession, tables_dir: str,
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one source table as a stream of the Parquet files that arrive for it.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` in the folder are picked up
-    as they appear; a folder named ``<name>.parquet`` is read whole.
+    ``<name>.parquet`` may be a file or a folder of files; numbered pieces beside it,
+    ``<name>_<number>.parquet``, belong to the table too.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}{{,_[0-9]*}}.parquet")
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

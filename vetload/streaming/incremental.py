@@ -19,20 +19,21 @@ months present in the batch are read (a short, bounded list of partition values)
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vetload.operators.filters import DEFAULT_START, filter_date_range, filter_invoices
+from vetload.operators.filters import DEFAULT_START
 from vetload.operators.joins import FAMILY_KEYWORDS, SECTION_KEYWORDS
-from vetload.plans.extracts import SALES_FACT_COLUMNS, catalogue_checks, header_hot_keys, sales_extract
+from vetload.plans.extracts import SALES_FACT_COLUMNS, sales_extract
 from vetload.sources.tables import SALES_TABLES, read_tables, stream_table
 
 MONTH_PARTITION = "doc_month"
 BATCH_PARTITION = "batch_id"
 DATA_FOLDER = "data"
+EMPTY_FOLDER = "empty"
 
 
 def document_month(dt_documento: str = "DtDocumento"):
@@ -55,49 +56,52 @@ def new_rows(batch_facts: DataFrame, existing: DataFrame | None,
     return batch.join(old, _null_safe_match(batch, old, columns), "left_anti")
 
 
-def _existing_rows(spark: SparkSession, data_path: str, months: list[str], batch_id: int) -> DataFrame | None:
+def _stored(spark: SparkSession, data_path: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(data_path)
+        return spark.read.parquet(data_path)
     except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return stored.where(F.col(MONTH_PARTITION).isin(months) & (F.col(BATCH_PARTITION) < batch_id))
 
 
-def make_batch_writer(tables: dict[str, DataFrame], snapshot_path: str,
+def _existing_rows(spark: SparkSession, data_path: str, months: list[str], batch_id: int) -> DataFrame | None:
+    stored = _stored(spark, data_path)
+    return None if stored is None else stored.where(F.col(MONTH_PARTITION).isin(months) & (F.col(BATCH_PARTITION) < batch_id))
+
+
+def make_batch_writer(read_others: Callable[[], dict[str, DataFrame]], snapshot_path: str,
                       as_of: dt.datetime | str | None, start: dt.datetime | str,
                       section_keywords: Iterable[str], family_keywords: Iterable[str]):
-    """The ``foreachBatch`` function that appends one batch of lines to the snapshot."""
+    """The ``foreachBatch`` function that appends one batch of lines to the snapshot.
+
+    ``read_others`` gives the other source tables; each batch reads them anew, so lines
+    meet documents, prices and clients that arrived after the stream was started. Every
+    batch has a folder of its own, which a replay of the batch replaces.
+    """
     data_path = f"{snapshot_path.rstrip('/')}/{DATA_FOLDER}"
-    # The other tables are read as they stand, so their size checks and the documents'
-    # hot keys are worked out once for the whole stream, not once per batch.
-    small = catalogue_checks(tables)
-    headers = filter_date_range(filter_invoices(tables["doc_header"]), "Data", start, as_of)
-    hot = header_hot_keys(headers)
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        batch_tables = dict(tables)
-        batch_tables["doc_line"] = lines
+        batch_tables = read_others() | {"doc_line": lines}
         facts = (sales_extract(batch_tables, as_of=as_of, start=start, section_keywords=section_keywords,
-                               family_keywords=family_keywords, small=small, hot=hot)
+                               family_keywords=family_keywords)
                  .withColumn(MONTH_PARTITION, document_month()))
         facts = facts.persist()
         try:
             months = [r[0] for r in facts.select(MONTH_PARTITION).distinct().collect()]
-            if not months:
-                return
+            if not months:  # an unpartitioned file keeps the columns of an empty snapshot
+                (facts.select(*SALES_FACT_COLUMNS).limit(0).write.mode("overwrite")
+                 .parquet(f"{snapshot_path.rstrip('/')}/{EMPTY_FOLDER}"))
             existing = _existing_rows(spark, data_path, months, batch_id)
             fresh = new_rows(facts.select(*SALES_FACT_COLUMNS, MONTH_PARTITION), existing,
                              SALES_FACT_COLUMNS + (MONTH_PARTITION,))
             # Rebalance by month: each month's new rows land in few files, and adaptive
             # execution splits a month that is unusually large instead of giving it one task.
-            (fresh.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("long"))
-             .hint("rebalance", MONTH_PARTITION)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (fresh.hint("rebalance", MONTH_PARTITION)
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
              .option("compression", "snappy")
-             .partitionBy(MONTH_PARTITION, BATCH_PARTITION).parquet(data_path))
+             .partitionBy(MONTH_PARTITION).parquet(f"{data_path}/{BATCH_PARTITION}={batch_id}"))
         finally:
             facts.unpersist()
 
@@ -113,13 +117,13 @@ def start_incremental_snapshot(spark: SparkSession, tables_dir: str, snapshot_pa
                                available_now: bool = True, processing_time: str | None = None):
     """Start the stream that appends new invoice lines to the snapshot; return the query.
 
-    ``doc_line`` files arriving in ``tables_dir`` are the stream; the other tables are
-    read as they stand. With ``available_now`` the query processes what is there and stops.
+    ``doc_line`` files arriving in ``tables_dir`` are the stream; each batch reads the other
+    tables as they then stand. With ``available_now`` the query processes what is there and stops.
     """
-    static = read_tables(spark, tables_dir, [t for t in SALES_TABLES if t != "doc_line"])
+    others = [t for t in SALES_TABLES if t != "doc_line"]
     lines = stream_table(spark, tables_dir, "doc_line", max_files_per_trigger)
     writer = (lines.writeStream
-              .foreachBatch(make_batch_writer(static, snapshot_path, as_of, start,
+              .foreachBatch(make_batch_writer(lambda: read_tables(spark, tables_dir, others), snapshot_path, as_of, start,
                                               section_keywords, family_keywords))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
@@ -130,6 +134,9 @@ def start_incremental_snapshot(spark: SparkSession, tables_dir: str, snapshot_pa
 
 
 def read_incremental_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The snapshot's rows, without its partition columns."""
-    data_path = f"{snapshot_path.rstrip('/')}/{DATA_FOLDER}"
-    return spark.read.parquet(data_path).select(*SALES_FACT_COLUMNS)
+    """The snapshot's rows, without its partition columns; none if no line was taken yet."""
+    base = snapshot_path.rstrip("/")
+    stored = _stored(spark, f"{base}/{DATA_FOLDER}")
+    if stored is None:
+        stored = spark.read.parquet(f"{base}/{EMPTY_FOLDER}")
+    return stored.select(*SALES_FACT_COLUMNS)
