@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vetload.operators.aggregates import CENTRE, PERIOD, class_slice
 from vetload.plans import indicators
 from vetload.plans import reports as R
+from vetload.plans.audits import compare_reports, hospital_census, line_audit
 from vetload.plans.extracts import sales_extract, sales_extract_params, stays_extract
 from vetload.plans.indicators import late_entries, sales_value_report, stay_occupancy
 from vetload.plans.prepare import prepare_sales
@@ -183,3 +184,21 @@ def class_hours_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_products_by_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five products with the most standard hours per clinic and month of the prepared extract."""
     return indicators.top_products_by_hours(prepared_sales(spark, tables_dir))
+
+
+def hospital_census_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays present, admissions and discharges per day, centre and ward type."""
+    t = read_tables(spark, tables_dir, STAY_TABLES)
+    return hospital_census(t["stay"], t["company"], t["ward"])
+
+
+def audited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice line accounted for: in the sales extract, or the first reason against."""
+    names = ("doc_header", "doc_line", "company", "price_list", "product", "product_group")
+    return line_audit(read_tables(spark, tables_dir, names))
+
+
+def snapshot_against_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workload report of the saved snapshot compared with that of a fresh extract."""
+    return compare_reports(R.class_reports(prepare_sales(saved_snapshot(spark, tables_dir))),
+                           sales_class_report(spark, tables_dir))

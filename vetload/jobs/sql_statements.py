@@ -300,6 +300,48 @@ SELECT Centro, CAST(year(Data) AS INTEGER) AS Ano, CAST(month(Data) AS INTEGER)
 FROM d GROUP BY Centro, year(Data), month(Data)"""
 
 
+HOSPITAL_CENSUS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT NumeroAnimal, DataEntrada, DataSaida, IdCentro, IdZona, Unidade, TipoZona FROM ({_STAYS})
+  WHERE DataEntrada <= current_localtimestamp() AND (DataSaida IS NULL OR DataSaida >= DataEntrada)),
+d AS (
+  SELECT *, unnest(generate_series(CAST(DataEntrada AS DATE), CAST(least(coalesce(DataSaida, current_localtimestamp()),
+    current_localtimestamp()) AS DATE), INTERVAL 1 DAY)) AS Dia FROM s)
+SELECT CAST(Dia AS DATE) AS Dia, Unidade, TipoZona, count(*) AS Estadias,
+  count(*) FILTER (CAST(DataEntrada AS DATE) = Dia) AS Entradas,
+  count(*) FILTER (DataSaida <= current_localtimestamp() AND CAST(DataSaida AS DATE) = Dia) AS Saidas
+FROM d GROUP BY ALL"""
+
+AUDITED_LINES_SQL = """
+SELECT e.Sigla AS Centro, CASE
+    WHEN h.Id IS NULL THEN 'sem_documento'
+    WHEN upper(rtrim(l.TipoLinha)) <> 'P' THEN 'nao_produto'
+    WHEN coalesce(upper(rtrim(h.Documento)), '') <> 'FAT' THEN 'nao_fatura'
+    WHEN coalesce(upper(rtrim(h.Estado)), 'A') = 'A' THEN 'anulada'
+    WHEN NOT h.Data BETWEEN TIMESTAMP '2023-01-01' AND current_localtimestamp() THEN 'fora_do_periodo'
+    WHEN NOT EXISTS (FROM price_list pc WHERE pc.NumeroProduto = l.NumeroProduto AND pc.IdCentro = h.IdCentro) THEN 'sem_preco'
+    WHEN p.Numero IS NULL THEN 'sem_produto'
+    WHEN NOT coalesce(regexp_matches(s.Descricao, 'cardiologia|imagem', 'i'), false)
+     AND NOT coalesce(regexp_matches(f.Descricao, 'cirurgia|retorno|consulta', 'i'), false) THEN 'fora_do_ambito'
+    ELSE 'extraida' END AS Motivo, count(*) AS Linhas, coalesce(sum(l.ValorTotal), 0) AS Valor
+FROM doc_line l LEFT JOIN doc_header h ON h.Id = l.IdCabecalhoDocumentoVenda
+LEFT JOIN company e ON e.Id = h.IdEmpresa LEFT JOIN product p ON p.Numero = l.NumeroProduto
+LEFT JOIN product_group s ON s.Id = p.IdSeccao AND s.Nivel = 'Seccao'
+LEFT JOIN product_group f ON f.Id = p.IdFamilia AND f.Nivel = 'Familia'
+GROUP BY ALL"""
+
+
+def snapshot_against_sales_sql() -> str:
+    """Both reports joined on class, centre and month, whichever has the row."""
+    return f"""
+SELECT coalesce(a.Classificacao, b.Classificacao), coalesce(a.Centro, b.Centro), coalesce(a.Ano, b.Ano),
+  coalesce(a.Mes, b.Mes), coalesce(a.Periodo, b.Periodo), coalesce(a.Contagem, 0), coalesce(b.Contagem, 0),
+  coalesce(b.Contagem, 0) - coalesce(a.Contagem, 0), coalesce(a.Total_Horas, 0), coalesce(b.Total_Horas, 0),
+  coalesce(b.Total_Horas, 0) - coalesce(a.Total_Horas, 0)
+FROM ({SNAPSHOT_CLASS_REPORT_SQL}) a FULL JOIN ({sales_class_report_sql()}) b
+ON a.Classificacao = b.Classificacao AND a.Centro = b.Centro AND a.Ano = b.Ano AND a.Mes = b.Mes"""
+
+
 def _plans_sql(name: str) -> str:
     return resources.files("vetload.plans").joinpath(name).read_text(encoding="utf-8")
 
@@ -506,5 +548,8 @@ def statements_by_job() -> dict[str, str]:
         "sales_value_by_class": sales_value_by_class_sql(),
         "class_hours_share": class_hours_share_sql(),
         "top_products_by_hours": top_products_by_hours_sql(),
+        "hospital_census_by_day": HOSPITAL_CENSUS_SQL,
+        "audited_lines": AUDITED_LINES_SQL,
+        "snapshot_against_sales": snapshot_against_sales_sql(),
         "narrowed_documents": NARROWED_DOCUMENTS_SQL,
     }
