@@ -15,3 +15,11 @@ def test_notices(spark):
     assert {i: r.license for i, r in got.items()} == want
     assert got[7].differences == ["3. -> 2."] and got[6].differences == [] and got[5].position == 7
     assert license_notices(df.limit(0)).count() == 0
+
+
+def test_restrictive_notices(spark):
+    # made-up texts around public notices
+    texts = ["one\nLicensed under CC BY-NC 4.0.\ntwo", "one\nAll rights reserved.\ntwo", "one\nLicensed under CC BY-ND 4.0.\ntwo"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in license_notices(df).collect())
+    assert got == [(0, "CC-BY-NC-4.0-short"), (1, "all-rights-reserved"), (2, "CC-BY-ND-4.0-short")]

@@ -7,6 +7,7 @@ differences are reported.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
 
@@ -24,20 +25,30 @@ TEMPLATES = {
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
            "provided that the following conditions are met:",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "all-rights-reserved": "All rights reserved.",
 }
-#: Every notice has one of these; blocks start at the line where one occurs.
-MARKS = ("licen", "permission is", "redistribution")
+for _code, _kind in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    TEMPLATES[f"CC-{_code}-4.0"] = f"This work is licensed under a Creative Commons {_kind} 4.0 International License."
+    TEMPLATES[f"CC-{_code}-4.0-short"] = f"Licensed under CC {_code} 4.0."
 MAX_DIFFERENT = 0.2  # share of the template's words that may be worded otherwise
+WORD = re.compile(r"(\w+(?:\.\w+)*)[^\w\s]*")  # a word and the punctuation after it
 
 
-def candidate_blocks(text: str, length: int) -> list[tuple[int, str]]:
+def marks(template: str) -> list[str]:
+    """The longest words of a template, one more than may be worded otherwise: a notice has one of them."""
+    words = WORD.findall(template.lower())
+    return sorted(set(words), key=lambda w: (-len(w), w))[: int(MAX_DIFFERENT * len(words)) + 1]
+
+
+def candidate_blocks(text: str, length: int, words: set[str]) -> list[tuple[int, str]]:
     """Line starts (as offsets) before each mark, with the text that follows, ``length`` long."""
     lowered = text.lower()
     if len(lowered) != len(text):  # a few letters change length; offsets must stay true
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     starts = set()
-    for mark in MARKS:
+    for mark in words:
         at = lowered.find(mark)
         while at >= 0:
             # long lines: no further back than a notice may reach
@@ -74,10 +85,11 @@ def license_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         primed = {name: ZstdCompressor(level=3, dict_data=ZstdCompressionDict(t.encode(), dict_type=DICT_TYPE_RAWCONTENT))
                   for name, t in templates.items()}
         length = max(map(len, templates.values()))
+        starting = {w for t in templates.values() for w in marks(t)}
         for batch in batches:
             out = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for start, block in candidate_blocks(text or "", length):
+                for start, block in candidate_blocks(text or "", length, starting):
                     raw = block.encode()
                     size = len(plain.compress(raw))
                     saved = {name: size - len(c.compress(raw)) for name, c in primed.items()}
