@@ -23,3 +23,14 @@ def test_restrictive_notices(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r.doc_id, r.license) for r in license_notices(df).collect())
     assert got == [(0, "CC-BY-NC-4.0-short"), (1, "all-rights-reserved"), (2, "CC-BY-ND-4.0-short")]
+
+
+def test_reworded_notices_amid_text(spark):
+    # made-up texts around public notices
+    texts = {'Copyright A. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': ("Apache-2.0", []),
+             "Released under the MIT Licence and more words after it": ("MIT", ["license. -> licence"]),
+             "This work is licensed under the GNU General Public License, version 2. Other text follows.": ("GPL-3.0", ["3. -> 2."]),
+             "Some words before it. Available under the MIT License. Other text follows.": ("MIT", ["released -> available"])}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.license, r.differences) for r in license_notices(df).collect()}
+    assert got == dict(enumerate(texts.values()))

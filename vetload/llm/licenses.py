@@ -57,17 +57,28 @@ def candidate_blocks(text: str, length: int, words: set[str]) -> list[tuple[int,
     return [(s, text[s : s + 2 * length]) for s in sorted(starts)]
 
 
-def wording_differences(template: str, block: str) -> tuple[int, int, list[str]]:
-    """Word range of the notice in the block, and the changes from template to block."""
-    own, found = template.lower().split(), block.lower().split()
-    steps = SequenceMatcher(None, own, found, autojunk=False).get_opcodes()
-    if steps and steps[0][0] == "insert":
-        steps = steps[1:]
-    if steps and steps[-1][0] == "insert":
-        steps = steps[:-1]
-    changes = [f"{' '.join(own[a:b])} -> {' '.join(found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]
-    worded_otherwise = sum(max(b - a, d - c) for kind, a, b, c, d in steps if kind != "equal")
-    return worded_otherwise, len(own), changes
+def nearest_wording(own: list[str], found: list[str]) -> list[tuple[int, int, int]]:
+    """For each end in ``found``: the fewest changed words of a notice that ends there, its first word, its end.
+
+    Words before and after the notice don't count. A notice starts as early as it can.
+    """
+    column = [(i, 0) for i in range(len(own) + 1)]
+    ends = []
+    for end, word in enumerate(found, 1):
+        before, column = column, [(0, end)]
+        for i, wanted in enumerate(own):
+            changed, first = before[i]
+            column.append(min((changed + (word != wanted), first), (before[i + 1][0] + 1, before[i + 1][1]),
+                              (column[i][0] + 1, column[i][1])))
+        ends.append((*column[-1], end))
+    return ends
+
+
+def wording_differences(template: str, notice: str) -> list[str]:
+    """The changes from template to notice, ignoring case and punctuation around words."""
+    own, found = list(WORD.finditer(template.lower())), list(WORD.finditer(notice.lower()))
+    steps = SequenceMatcher(None, [w[1] for w in own], [w[1] for w in found], autojunk=False).get_opcodes()
+    return [f"{' '.join(w[0] for w in own[a:b])} -> {' '.join(w[0] for w in found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]
 
 
 def license_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -94,9 +105,11 @@ def license_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     size = len(plain.compress(raw))
                     saved = {name: size - len(c.compress(raw)) for name, c in primed.items()}
                     for name in sorted(saved, key=lambda n: (-saved[n], n))[:2]:
-                        otherwise, words, changes = wording_differences(templates[name], block)
-                        if otherwise <= MAX_DIFFERENT * words:
-                            out.append((key, start, name, saved[name], changes))
+                        own, found = WORD.findall(templates[name].lower()), list(WORD.finditer(block))
+                        otherwise, first, end = min(nearest_wording(own, [w[1].lower() for w in found]), key=lambda x: (x[0], -x[2]))
+                        if otherwise <= MAX_DIFFERENT * len(own):
+                            notice = block[found[first].start() : found[end - 1].end()]
+                            out.append((key, start, name, saved[name], wording_differences(templates[name], notice)))
                             break
             columns = list(zip(*out)) or [[]] * 5
             kinds = (batch.schema[0].type, pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()))
