@@ -1,6 +1,6 @@
 """Notices, reworded notices and texts that only mention licenses."""
 
-from vetload.llm.licenses import TEMPLATES, license_notices
+from vetload.llm.licenses import TEMPLATES, _Template, license_notices, notices_in
 
 
 def test_notices(spark):
@@ -34,3 +34,23 @@ def test_reworded_notices_amid_text(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.license, r.differences) for r in license_notices(df).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_every_notice_of_a_text(spark):
+    # made-up texts around public notices
+    mit, apache, gpl = TEMPLATES["MIT"], TEMPLATES["Apache-2.0"], TEMPLATES["GPL-3.0"]
+    texts = [f"{mit}\n{apache}", f"x {apache} {mit} y", f"{mit} {mit}", gpl.replace(" ", "\n# ") + " word" * 90 + f" {gpl} {mit.upper()}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.position, r.license) for r in license_notices(df).collect())
+    assert got == [(0, 0, "MIT"), (0, len(mit) + 1, "Apache-2.0"), (1, 2, "Apache-2.0"), (1, len(apache) + 3, "MIT"),
+                   (2, 0, "MIT"), (2, len(mit) + 1, "MIT"), (3, 0, "GPL-3.0"), (3, texts[3].rindex("This"), "GPL-3.0"),
+                   (3, texts[3].rindex("RELEASED"), "MIT")]
+
+
+def test_any_changed_word_is_tolerated():
+    known = [_Template(name, t) for name, t in TEMPLATES.items()]
+    for template in known:
+        for i in range(len(template.words) if template.most else 0):
+            changed = " ".join([*template.words[:i], "otherwise", *template.words[i + 1 :]])
+            for text in (changed, f"{'some words ' * 40}{changed}{' more words' * 40}"):
+                assert len(notices_in(text, known)) == 1, text

@@ -1,7 +1,7 @@
 """License notices in texts, found by compressing candidate blocks with each template.
 
-A block that contains a notice shrinks most when the notice's wording is the compressor's
-dictionary. The best template by saved bytes is then confirmed word by word, and its
+A block that contains a notice shrinks more when the notice's wording is the compressor's
+dictionary. Every template that saves bytes is then confirmed word by word, and its
 differences are reported.
 """
 
@@ -42,19 +42,13 @@ def marks(template: str) -> list[str]:
     return sorted(set(words), key=lambda w: (-len(w), w))[: int(MAX_DIFFERENT * len(words)) + 1]
 
 
-def candidate_blocks(text: str, length: int, words: set[str]) -> list[tuple[int, str]]:
-    """Line starts (as offsets) before each mark, with the text that follows, ``length`` long."""
-    lowered = text.lower()
-    if len(lowered) != len(text):  # a few letters change length; offsets must stay true
-        lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    starts = set()
-    for mark in words:
-        at = lowered.find(mark)
-        while at >= 0:
-            # long lines: no further back than a notice may reach
-            starts.add(max(text.rfind("\n", 0, at) + 1, at - length))
-            at = lowered.find(mark, at + 1)
-    return [(s, text[s : s + 2 * length]) for s in sorted(starts)]
+def candidate_blocks(words: list[str], marked: set[str], reach: int) -> list[tuple[int, int]]:
+    """Ranges of words that hold each mark with ``reach`` words before and after it."""
+    blocks: list[tuple[int, int]] = []
+    for at, word in enumerate(words):
+        if word in marked and (not blocks or at + reach >= blocks[-1][1]):
+            blocks.append((max(0, at - reach), at + 3 * reach))
+    return blocks
 
 
 def nearest_wording(own: list[str], found: list[str]) -> list[tuple[int, int, int]]:
@@ -81,9 +75,55 @@ def wording_differences(template: str, notice: str) -> list[str]:
     return [f"{' '.join(w[0] for w in own[a:b])} -> {' '.join(w[0] for w in found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"]
 
 
+class _Template:
+    """A template with its compressor; both sides are compressed as plain lower-case words."""
+
+    plain = ZstdCompressor(level=3)
+
+    def __init__(self, name: str, text: str):
+        self.name, self.text = name, text
+        self.words = WORD.findall(text.lower())
+        self.marked = set(marks(text))
+        self.most = int(MAX_DIFFERENT * len(self.words))
+        self.primed = ZstdCompressor(level=3, dict_data=ZstdCompressionDict(" ".join(self.words).encode(), dict_type=DICT_TYPE_RAWCONTENT))
+
+    def notices(self, words: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """Changed words, first word, end and saved bytes of all that may be a notice; they may overlap."""
+        for start, end in candidate_blocks(words, self.marked, len(self.words) + self.most):
+            block = words[start:end]
+            there = set(block)
+            if sum(w in there for w in self.words) < len(self.words) - self.most:
+                continue
+            raw = " ".join(block).encode()
+            saved = len(self.plain.compress(raw)) - len(self.primed.compress(raw))
+            if saved > 0:
+                for changed, first, last in nearest_wording(self.words, block):
+                    if changed <= self.most:
+                        yield changed, start + first, start + last, saved
+
+
+def notices_in(text: str, templates: list[_Template]) -> list[tuple[int, str, int, list[str]]]:
+    """Position, license, saved bytes and differences of each notice, in order.
+
+    Where several templates fit the same words, the one that shares most with them counts.
+    """
+    found = list(WORD.finditer(text))
+    words = [w[1].lower() for w in found]
+    fitting = [(2 * changed - len(t.words), changed, -end, first, t.name, saved, t)
+               for t in templates for changed, first, end, saved in t.notices(words)]
+    taken: set[int] = set()
+    out = []
+    for _, _, end, first, name, saved, template in sorted(fitting, key=lambda x: x[:6]):
+        if taken.isdisjoint(range(first, -end)):
+            taken.update(range(first, -end))
+            notice = text[found[first].start() : found[-end - 1].end()]
+            out.append((found[first].start(), name, saved, wording_differences(template.text, notice)))
+    return sorted(out)
+
+
 def license_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
-    """One row per notice: the id, ``position`` (characters before its line), ``license``,
+    """One row per notice: the id, ``position`` (characters before it), ``license``,
     ``saved_bytes`` and ``differences`` (changes of wording, ignoring case).
 
     Texts without a notice, NULL and empty ones among them, have no rows; a repeated row
@@ -92,25 +132,13 @@ def license_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     templates = dict(templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = ZstdCompressor(level=3)
-        primed = {name: ZstdCompressor(level=3, dict_data=ZstdCompressionDict(t.encode(), dict_type=DICT_TYPE_RAWCONTENT))
-                  for name, t in templates.items()}
-        length = max(map(len, templates.values()))
-        starting = {w for t in templates.values() for w in marks(t)}
+        known = [_Template(name, t) for name, t in templates.items()]
+        a_mark = re.compile(rf"\b(?:{'|'.join(sorted(re.escape(m) for t in known for m in t.marked))})\b")
         for batch in batches:
             out = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for start, block in candidate_blocks(text or "", length, starting):
-                    raw = block.encode()
-                    size = len(plain.compress(raw))
-                    saved = {name: size - len(c.compress(raw)) for name, c in primed.items()}
-                    for name in sorted(saved, key=lambda n: (-saved[n], n))[:2]:
-                        own, found = WORD.findall(templates[name].lower()), list(WORD.finditer(block))
-                        otherwise, first, end = min(nearest_wording(own, [w[1].lower() for w in found]), key=lambda x: (x[0], -x[2]))
-                        if otherwise <= MAX_DIFFERENT * len(own):
-                            notice = block[found[first].start() : found[end - 1].end()]
-                            out.append((key, start, name, saved[name], wording_differences(templates[name], notice)))
-                            break
+                if text and a_mark.search(text.lower()):
+                    out += [(key, *notice) for notice in notices_in(text, known)]
             columns = list(zip(*out)) or [[]] * 5
             kinds = (batch.schema[0].type, pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
