@@ -40,6 +40,13 @@ def test_fewest_bins_on_small_cases():
     assert worse  # the search does better than best fit
 
 
+def test_fewest_bins_with_repeated_lengths():
+    rng = random.Random(4)
+    cases = [[40, 40, 30, 30, 30, 29]] + [rng.choices([40, 30, 29, 21, 35, 50], k=rng.randint(4, 11)) for _ in range(150)]
+    for lengths in cases:
+        assert len(pack(lengths, 100)) == fewest_bins(tuple(lengths), 100), lengths
+
+
 def test_many_pieces():
     rng = random.Random(2)
     lengths = [rng.randint(900, 2500) for _ in range(3000)] + [rng.randint(1, 600) for _ in range(2000)]

@@ -85,6 +85,15 @@ class _Search:
             self.put(n)
             n = self.longest(n - 1)
 
+    def replaceable(self, filling: tuple[int, ...], free: int) -> bool:
+        """Whether a longer piece, not in the filling itself, could take the place of one of its own."""
+        for n in filling:
+            self.take(n)
+        found = any((self.there >> (n + 1)) & ((1 << free) - 1) for n in filling)
+        for n in filling:
+            self.put(n)
+        return found
+
     def undominated(self, room: int, waste: int) -> Iterator[tuple[int, ...]]:
         """Fillings within the waste limit, in groups by waste; a filling is left out if a
         longer piece could take the place of one of its own."""
@@ -93,7 +102,7 @@ class _Search:
             group = []
             for filling in found:
                 free = room - sum(filling)
-                if free <= waste and not any((self.there >> (n + 1)) & ((1 << free) - 1) for n in filling):
+                if free <= waste and not self.replaceable(filling, free):
                     group.append((free, filling))
                     if free == 0 or len(group) == 16:
                         break
