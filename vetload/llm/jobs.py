@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.llm.bpe import BpeCodec
+from vetload.llm.byte_bpe import ByteBpeCodec
 from vetload.llm.factorisation import score_quality, train_quality_model
 from vetload.llm.labels import held_out
 from vetload.llm.licenses import license_notices
@@ -42,6 +43,19 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_ranks() -> str:
+    """The byte-level rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def byte_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document at byte level and decode it again; token count and digests of both results."""
+    codec = ByteBpeCodec(spark, byte_ranks())
+    return codec.decode(codec.encode(_table(spark, tables_dir, "documents"))).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements and failed quality rules of every document, and whether the policy keeps it."""
     ledger = rule_ledger(_table(spark, tables_dir, "documents"))
