@@ -9,6 +9,7 @@ long the part. Ids are kept as binary columns of little-endian unsigned 32-bit i
 from __future__ import annotations
 
 import base64
+import hashlib
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
@@ -123,7 +124,7 @@ class _Parts(dict):
         return ids
 
 
-_parts: dict[int, _Parts] = {}  # one per Python worker and vocabulary, kept between tasks
+_parts: dict[str, _Parts] = {}  # one per Python worker and vocabulary, kept between tasks
 
 
 def _batches(columns: list[pa.Array], names: list[str], results: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +144,10 @@ class ByteBpeCodec:
     """Encodes and decodes columns with one file of token ranks and a split pattern."""
 
     def __init__(self, spark: SparkSession, ranks_file: str, pattern: str = SPLIT_PATTERN):
+        ranks = read_ranks(ranks_file)
         self.pattern = pattern
-        self.ranks = spark.sparkContext.broadcast(read_ranks(ranks_file))
+        self.name = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+        self.ranks = spark.sparkContext.broadcast(ranks)
 
     def encode(self, df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: ``id_col`` and ``ids`` (binary).
@@ -152,12 +155,12 @@ class ByteBpeCodec:
         NULL and empty texts have no ids. Strings that look like special tokens are
         ordinary text. Other columns are left out, whatever their names.
         """
-        ranks, pattern = self.ranks, self.pattern
+        ranks, pattern, name = self.ranks, self.pattern, self.name
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if ranks._id not in _parts:
-                _parts[ranks._id] = _Parts(ranks.value)
-            ids_of, find = _parts[ranks._id].__getitem__, regex.compile(pattern).findall
+            if name not in _parts:
+                _parts[name] = _Parts(ranks.value)
+            ids_of, find = _parts[name].__getitem__, regex.compile(pattern).findall
             for batch in batches:
                 ids = (b"".join(map(ids_of, find(text.as_py() or ""))) for text in batch.column(1))
                 yield from _batches([batch.column(0)], [id_col, "ids"], ids)

@@ -6,16 +6,20 @@ DataFrame with one row per document, page or vector unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.llm.bpe import BpeCodec
 from vetload.llm.byte_bpe import ByteBpeCodec
+from vetload.llm.centroids import cluster_vectors, integer_vectors
 from vetload.llm.factorisation import score_quality, train_quality_model
 from vetload.llm.labels import held_out
 from vetload.llm.licenses import license_notices
+from vetload.llm.merkle import fold_witness, leaf_digest, merkle_manifest, witness_digest
 from vetload.llm.packing import packed_documents
 from vetload.llm.quality_rules import passes, rule_ledger
 from vetload.llm.repeats import without_repeats
@@ -107,7 +111,35 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.filter("vec_id % 20 = 0"))
 
 
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector after five rounds around 40 centroids, with inertia and centroid digest."""
+    vectors = integer_vectors(_table(spark, tables_dir, "embeddings"), dimensions=64, scale=256)
+    found = cluster_vectors(vectors, F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256), n_clusters=40, rounds=5)
+    members = write_and_read(found.members, "clusters")
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    clusters = spark.createDataFrame([(i, n, sum(inertia.values()), digests[i]) for i, n in inertia.items()],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def repeated_text_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left."""
     return without_repeats(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it exposes a changed copy of the document.
+
+    The copy of every third document, by checksum of its id, has its text in lower case.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf_digest(*values, lowered))
+    proofs = merkle_manifest(documents, leaf_digest(*values, F.col("text")), keep={"changed": changed})
+    folded = fold_witness(F.coalesce("changed", "leaf"), F.col("witness"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
