@@ -7,7 +7,7 @@ from array import array
 import pytest
 import tiktoken
 
-from vetload.llm.byte_bpe import SPLIT_PATTERN, ByteBpeCodec, merge_part, read_ranks
+from vetload.llm.byte_bpe import SPLIT_PATTERN, ByteBpeCodec, Merger, read_ranks
 from vetload.llm.jobs import byte_round_trip, byte_ranks
 
 # made-up texts for the test
@@ -23,19 +23,39 @@ def library():
 
 
 def test_parts_merge_like_the_library(library):
-    ranks, rng = read_ranks(byte_ranks()), random.Random(8)
+    rng = random.Random(8)
     parts = ["".join(rng.choices("etaoinshr", k=rng.randint(1, 300))) for _ in range(400)]
     parts += ["".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(300)] + ["é" * 9, "中文" * 5]
-    for part in parts:
-        assert merge_part(part.encode(), ranks) == library.encode_ordinary(part), part
+    merged = Merger(read_ranks(byte_ranks())).merge([part.encode() for part in parts])
+    for part, ids in zip(parts, merged, strict=True):
+        assert list(array("I", ids)) == library.encode_ordinary(part), part
+
+
+def plain_merge(part, ranks):
+    tokens = [part[i : i + 1] for i in range(len(part))]
+    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(tokens, tokens[1:])) if a + b in ranks]:
+        i = min(pairs)[1]
+        tokens[i : i + 2] = [tokens[i] + tokens[i + 1]]
+    return [ranks[t] for t in tokens]
+
+
+def test_any_order_of_ranks():
+    rng = random.Random(5)
+    for _ in range(60):
+        tokens = {bytes(rng.choices(b"abc", k=rng.randint(2, 6))) for _ in range(40)} | {b"a", b"b", b"c"}
+        ranks = {token: rank for rank, token in enumerate(rng.sample(sorted(tokens), len(tokens)))}
+        parts = [bytes(rng.choices(b"abc", k=rng.randint(1, 25))) for _ in range(50)]
+        parts = [part for part in parts if part not in ranks]
+        assert [list(array("I", ids)) for ids in Merger(ranks).merge(parts)] == [plain_merge(part, ranks) for part in parts]
 
 
 def test_split_agrees_on_every_character(library):
     find = __import__("regex").compile(SPLIT_PATTERN).findall
-    ranks = read_ranks(byte_ranks())
+    merge = Merger(read_ranks(byte_ranks())).merge
     for first in range(0, 0x30000, 64):
         text = "".join(f"a{chr(c)}1{chr(c)} {chr(c)}." for c in range(first, first + 64) if not 0xD800 <= c < 0xE000)
-        assert [i for part in find(text) for i in merge_part(part.encode(), ranks)] == library.encode_ordinary(text), hex(first)
+        ids = b"".join(merge([part.encode() for part in find(text)]))
+        assert list(array("I", ids)) == library.encode_ordinary(text), hex(first)
 
 
 def test_same_as_library(spark, library):

@@ -1,9 +1,10 @@
 """Byte-level byte-pair encoding and decoding of whole texts with a file of token ranks.
 
-A text is cut by a split pattern, and each part is merged on its own. Parts are merged
-with a rank queue: one bucket for each merge rank holds the positions where that merge is
-possible, and a bitmap of two levels finds the lowest rank in use in a few steps, however
-long the part. Ids are kept as binary columns of little-endian unsigned 32-bit integers.
+A text is cut by a split pattern, and each part is merged on its own. Merges are found with
+a rank queue: one bucket for each rank holds the positions where that merge is possible,
+and a bitmap of two levels finds the lowest rank in use in a few steps, however long a part
+is. All parts of a group of texts that were not seen before share one queue. Ids are kept
+as binary columns of little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BORDER = "\u0100"  # stands between parts, whose bytes are the characters below it
 WORD_BITS = 8  # a word of the bitmap covers 256 ranks
-MAX_CACHED = 150_000  # parts that a worker remembers besides the vocabulary
-LONG_PART = 100  # characters; longer parts are merged anew each time
+MAX_CACHED = 400_000  # parts that a worker remembers before it starts anew
+LONG_PART = 200  # characters; longer parts are not remembered
+GROUP_CHARS = 4_000_000
 BATCH_BYTES = 4_000_000
 
 
@@ -32,11 +34,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the lowest rank's leftmost position.
+    """Positions by merge rank.
 
     A set bit in ``words`` stands for a rank whose bucket has positions, a set bit in
-    ``summary`` for a word with set bits. Entries are never removed when a merge makes
-    them out of date: the caller skips them.
+    ``summary`` for a word with set bits. Entries are not removed when a merge makes them
+    out of date: the caller skips them.
     """
 
     def __init__(self):
@@ -44,87 +46,123 @@ class RankQueue:
         self.words: dict[int, int] = {}
         self.summary = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Start a bucket; further positions are appended to ``buckets[rank]``."""
+        self.buckets[rank] = positions
         word = rank >> WORD_BITS
         self.words[word] = self.words.get(word, 0) | 1 << (rank & ((1 << WORD_BITS) - 1))
         self.summary |= 1 << word
 
-    def pop(self) -> tuple[int, int] | None:
-        if not self.summary:
-            return None
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank in use and its positions, from left to right."""
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         rank = (word << WORD_BITS) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.summary &= self.summary - 1
-        return rank, position
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.summary &= self.summary - 1
+        positions = self.buckets.pop(rank)
+        positions.sort()
+        return rank, positions
 
 
-def merge_part(part: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one part: the lowest-ranked neighbours join first, leftmost of equals.
+class Merger:
+    """Merges parts: the lowest-ranked neighbours join first, leftmost of equals."""
 
-    A part that is a token itself is that token. Every single byte must have a rank.
-    """
-    if part in ranks:
-        return [ranks[part]]
-    n = len(part)
-    # linked list of tokens by first byte: where the next token starts, where the one before does
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    queue, rank_of = RankQueue(), ranks.get
-    for i in range(n - 1):
-        rank = rank_of(part[i : i + 2])
-        if rank is not None:
-            queue.push(rank, i)
-    while (entry := queue.pop()) is not None:
-        rank, i = entry
-        middle = after[i]
-        if middle is None or middle >= n or rank_of(part[i : after[middle]]) != rank:
-            continue  # out of date: a neighbour has changed since
-        end = after[i] = after[middle]
-        after[middle] = None
-        before[end] = i
-        if end < n and (rank := rank_of(part[i : after[end]])) is not None:
-            queue.push(rank, i)
-        if i and (rank := rank_of(part[before[i] : end])) is not None:
-            queue.push(rank, before[i])
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[part[i : after[i]]])
-        i = after[i]
-    return ids
-
-
-class _Parts(dict):
-    """Packed ids of each part of a text; unknown parts are merged when asked for."""
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+
+    def merge(self, parts: list[bytes]) -> list[bytes]:
+        """Packed ids of each part. A part that is a token itself is that token.
+
+        Every single byte must have a rank.
+        """
+        rank_of, lengths = self.ranks.get, self.lengths
+        text = BORDER.join([part.decode("latin-1") for part in parts]) + BORDER
+        n = len(text)
+        # a linked list of tokens by first byte: each one's id, its end and where the one before starts
+        ids, ends, before = list(map(rank_of, text)), list(range(1, n + 1)), list(range(-1, n))
+        queue = RankQueue()
+        buckets = queue.buckets
+        for i, rank in enumerate(map(rank_of, map(str.__add__, text, text[1:]))):
+            if rank is not None:
+                if rank in buckets:
+                    buckets[rank].append(i)
+                else:
+                    queue.open(rank, [i])
+        while queue.summary:
+            rank, positions = queue.pop()
+            length = lengths[rank]
+            for place, i in enumerate(positions):
+                middle, end = ends[i], i + length
+                if not middle or middle == end or ends[middle] != end:
+                    continue  # out of date: a neighbour has changed since
+                ids[i], ids[middle] = rank, None
+                ends[i], ends[middle], before[end] = end, 0, i
+                lower = False
+                new = rank_of(text[i : ends[end]])  # with the next token
+                if new is not None:
+                    if new in buckets:
+                        buckets[new].append(i)
+                    else:
+                        queue.open(new, [i])
+                    lower = new < rank
+                start = before[i]
+                new = rank_of(text[start:end]) if start >= 0 else None  # with the one before
+                if new is not None:
+                    if new in buckets:
+                        buckets[new].append(start)
+                    else:
+                        queue.open(new, [start])
+                    lower = lower or new < rank
+                if lower and place + 1 < len(positions):  # that merge comes before the others of this rank
+                    queue.open(rank, positions[place + 1 :])
+                    break
+        out, at = [], 0
+        for part in parts:
+            whole = rank_of(text[at : at + len(part)])
+            tokens = [i for i in ids[at : at + len(part)] if i is not None] if whole is None else [whole]
+            out.append(array("I", tokens).tobytes())
+            at += len(part) + 1
+        return out
+
+
+class _Encoder:
+    """Encodes groups of texts and remembers the packed ids of their parts."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-        for token, rank in ranks.items():
-            try:
-                self[token.decode()] = rank.to_bytes(4, "little")
-            except UnicodeDecodeError:  # a piece of a character is never a part
-                pass
-        self.room = MAX_CACHED
-
-    def __missing__(self, part: str) -> bytes:
-        ids = array("I", merge_part(part.encode(), self.ranks)).tobytes()
-        if self.room and len(part) <= LONG_PART:
-            self.room -= 1
-            self[part] = ids
+        self.merger = Merger(ranks)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str], pattern: str) -> list[bytes]:
+        find, known = regex.compile(pattern).findall, self.known
+        found = list(map(find, texts))
+        new = list({part for parts in found for part in parts if part not in known})
+        known.update(zip(new, self.merger.merge([part.encode() for part in new])))
+        ids = [b"".join(map(known.__getitem__, parts)) for parts in found]
+        if len(known) > MAX_CACHED:
+            self.known = {}
+        else:
+            for part in new:
+                if len(part) > LONG_PART:
+                    del known[part]
         return ids
 
 
-_parts: dict[str, _Parts] = {}  # one per Python worker and vocabulary, kept between tasks
+def _groups(column: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in groups of about ``GROUP_CHARS`` characters; NULL as empty."""
+    group, size = [], 0
+    for text in column:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    yield group
+
+
+_encoders: dict[str, _Encoder] = {}  # one per Python worker and vocabulary, kept between tasks
 
 
 def _batches(columns: list[pa.Array], names: list[str], results: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +196,10 @@ class ByteBpeCodec:
         ranks, pattern, name = self.ranks, self.pattern, self.name
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if name not in _parts:
-                _parts[name] = _Parts(ranks.value)
-            ids_of, find = _parts[name].__getitem__, regex.compile(pattern).findall
+            if name not in _encoders:
+                _encoders[name] = _Encoder(ranks.value)
             for batch in batches:
-                ids = (b"".join(map(ids_of, find(text.as_py() or ""))) for text in batch.column(1))
+                ids = (x for group in _groups(batch.column(1)) for x in _encoders[name].encode(group, pattern))
                 yield from _batches([batch.column(0)], [id_col, "ids"], ids)
 
         rows = df.select(id_col, text_col)
