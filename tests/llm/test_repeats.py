@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from vetload.llm.repeats import without_repeats
 
 
@@ -20,7 +22,8 @@ def cut_slowly(texts, length=400):
     return out
 
 
-def test_same_as_slow_search(spark):
+@pytest.mark.parametrize("length", [100, 240, 400])
+def test_same_as_slow_search(spark, length):
     # made-up texts for the test
     rng = random.Random(11)
 
@@ -42,8 +45,8 @@ def test_same_as_slow_search(spark):
     texts += texts[-3:]
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, key string")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df).collect()}
-    for i, want in enumerate(cut_slowly(texts)):
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df, length=length).collect()}
+    for i, want in enumerate(cut_slowly(texts, length)):
         assert got[i] == want, i
     assert any(0 < w[1] < w[0] for w in got.values())
 

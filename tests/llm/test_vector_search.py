@@ -28,3 +28,9 @@ def test_odd_vectors(spark):
     assert {r.vec_id for r in codes.collect()} == {3, 4, 5, 6}
     assert nearest_codes(codes, codes.filter("vec_id = 5")).filter("rank = 1").first().neighbour_id == 3
     assert nearest_codes(codes.limit(0), codes).count() == nearest_codes(codes, codes.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    codes = spark.createDataFrame([(None, 1), (1, 0), (2, 3), (2, 3), (2, 7), (20, 1), (20, 1)], "vec_id long, code long")
+    found = nearest_codes(codes, codes.filter("vec_id = 20 or vec_id is null"), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(20, 1, 1, 1), (20, 2, 2, 1), (20, 3, 2, 2)]

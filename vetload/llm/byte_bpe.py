@@ -138,7 +138,7 @@ class _Encoder:
     def encode(self, texts: list[str], pattern: str) -> list[bytes]:
         find, known = regex.compile(pattern).findall, self.known
         found = list(map(find, texts))
-        new = list({part for parts in found for part in parts if part not in known})
+        new = list(set().union(*found).difference(known))
         known.update(zip(new, self.merger.merge([part.encode() for part in new])))
         ids = [b"".join(map(known.__getitem__, parts)) for parts in found]
         if len(known) > MAX_CACHED:
