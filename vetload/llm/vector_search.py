@@ -96,11 +96,12 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     Rows without an id are left out; a repeated id is found once for
     each distance that its codes have.
     """
+    codes, queries = (df.select(id_col, "code").filter(F.col(id_col).isNotNull()).distinct() for df in (codes, queries))
     shards = max(1, math.ceil(codes.count() / shard_rows))
     blocks = max(1, math.ceil(queries.count() / block_rows))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "code", F.pmod(F.xxhash64(id_col), F.lit(n)).alias(own),
+        return df.select(F.col(id_col).alias("id"), "code", F.pmod(F.xxhash64(id_col), F.lit(n)).alias(own),
                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))).alias(other))
 
     def search(base: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
