@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["company", "ward", "product_group", "product", "price_list", "client", "animal", "doc_header",
-          "doc_line", "cart_line", "stay", "invoice_snapshot"]
+          "doc_line", "cart_line", "stay", "invoice_snapshot", "zoned_snapshot"]
 
 
 def norm(v):
@@ -23,6 +23,7 @@ def bag(rows):
 
 def duck(tables_dir: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con

@@ -29,3 +29,12 @@ def test_report_with_fixed_periods(spark, small_dir, scratch):
     assert matrices
     for name in matrices:
         assert spark.read.parquet(os.path.join(run, name)).columns == ["Centro", "2023-01", "2023-02"]
+
+
+def test_run_between_dates(spark, small_dir, scratch):
+    for way in (["--by-dates"], ["--query", "product_lines_query.sql"]):
+        reports = os.path.join(scratch, way[-1])
+        assert main(["run", "--tables", small_dir, "--snapshots", os.path.join(scratch, "snaps"), "--reports", reports,
+                     "--start", "2024-03-01", "--end", "2024-03-31", *way]) == 0
+        run = os.path.join(reports, os.listdir(reports)[0])
+        assert spark.read.parquet(os.path.join(run, "_long")).filter("Periodo < '2024-02'").count() == 0

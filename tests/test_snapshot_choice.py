@@ -6,7 +6,7 @@ import pytest
 
 from vetload.functions.datetime import nanos_to_wall_clock, parse_timestamp_text
 from vetload.operators.validate import InputError
-from vetload.plans.reports import query_to_snapshot, workload_report
+from vetload.plans.reports import query_and_report, query_to_snapshot, workload_report
 from vetload.sources.saved_query import run_saved_query
 from vetload.sources.snapshots import read_latest_snapshot, write_snapshot
 from vetload.sources.tables import read_table, read_tables
@@ -21,8 +21,8 @@ def test_named_and_older_snapshots(spark, small_dir, scratch):
     for file in os.listdir(root + "/closing"):
         os.utime(f"{root}/closing/{file}", (4e9, 4e9))
     assert read_latest_snapshot(spark, root).count() == whole.count()
-    assert read_latest_snapshot(spark, root, 1).count() == 5
-    rows = workload_report(spark, snapshot_root=root, output_root=scratch, n=1).groupBy().sum("Contagem").first()[0]
+    assert read_latest_snapshot(spark, root, 2).count() == 5
+    rows = workload_report(spark, snapshot_root=root, output_root=scratch, n=2).groupBy().sum("Contagem").first()[0]
     assert rows <= 5
 
 
@@ -51,3 +51,31 @@ def test_exact_microseconds_and_whole_text(spark):
     assert {r[0] for r in got.collect()} == {0}
     text = spark.createDataFrame([("2024-01-02 03:04:05\n",), ("2024-01-02 03:04:05",)], "t string")
     assert [r[0] is None for r in text.select(parse_timestamp_text("t")).collect()] == [True, False]
+
+
+def test_report_from_an_own_query(spark, scratch):
+    # made-up documents: two imaging lines within the dates, one on the day after them
+    days = [("RB", "2024-01-05 00:00:00"), ("RB", "2024-01-31 00:00:00"), ("RB", "2024-02-01 00:00:00")]
+    visits = spark.createDataFrame(days, "Centro string, Dia string").selectExpr("Centro", "CAST(Dia AS TIMESTAMP_NTZ) AS DataCriacao")
+    tables = {"visits": visits}
+
+    def saved(name, columns):
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.write(f"SELECT Centro, DataCriacao, {columns} FROM visits WHERE DataCriacao "
+                       "BETWEEN CAST(:start AS TIMESTAMP_NTZ) AND CAST(:end AS TIMESTAMP_NTZ)")
+        return os.path.join(scratch, name)
+
+    good, bad = saved("good.sql", "'Imagem' AS Secao, NULL AS Familia"), saved("bad.sql", "'Imagem' AS Secao")
+    places = f"{scratch}/snapshots", f"{scratch}/reports"
+    with pytest.raises(ValueError):
+        query_and_report(tables, good, *places, start="2024-01-32")
+    with pytest.raises(InputError, match="Familia"):
+        query_and_report(tables, bad, *places)
+    assert not os.path.exists(places[0])
+    assert query_and_report(tables, good, *places, start="2025-01-01").count() == 0
+    assert not os.listdir(places[0]) and not os.path.exists(places[1])
+    rows = query_and_report(tables, good, *places, start="2024-01-01", end="2024-01-31", name="mine").collect()
+    assert [(r.Classificacao, r.Centro, r.Periodo, r.Contagem) for r in rows] == [("Imagem", "RB", "2024-01", 2)]
+    assert spark.read.parquet(f"{places[0]}/mine").count() == 2
+    run = os.listdir(places[1])
+    assert {"Imagem_Contagem", "Imagem_Horas"} <= set(os.listdir(f"{places[1]}/{run[0]}"))

@@ -57,10 +57,10 @@ def test_latest_snapshot_by_modification_time(spark, small_dir, scratch):
     write_snapshot(snap.limit(3), scratch, name="dados_vendas_20990101_000000")
     write_snapshot(snap, scratch, name="dados_vendas_20000101_000000")
     assert latest_snapshot_path(spark, scratch).endswith("dados_vendas_20000101_000000")
-    assert latest_snapshot_path(spark, scratch, 1).endswith("dados_vendas_20990101_000000")
+    assert latest_snapshot_path(spark, scratch, 2).endswith("dados_vendas_20990101_000000")
     assert read_latest_snapshot(spark, scratch).count() == snap.count()
     with pytest.raises(FileNotFoundError):
-        latest_snapshot_path(spark, scratch, 2)
+        latest_snapshot_path(spark, scratch, 3)
 
 
 def test_nanosecond_snapshot(spark, scratch):

@@ -3,6 +3,8 @@
     python -m vetload extract  --tables DIR --snapshots DIR [--as-of TS] [--name NAME] [--query FILE] [--arg NAME=VALUE]
     python -m vetload report   --snapshots DIR --reports DIR [--snapshot PATH | --older N] [--csv] [--periods P,...]
     python -m vetload run      --tables DIR --snapshots DIR --reports DIR [--as-of TS] [--csv] [--periods P,...]
+    python -m vetload run      --tables DIR --snapshots DIR --reports DIR --query FILE [--start DATE] [--end DATE]
+    python -m vetload run      --tables DIR --snapshots DIR --reports DIR --by-dates [--start DATE] [--end DATE]
     python -m vetload stays    --tables DIR --out DIR
     python -m vetload stream   --tables DIR --snapshot DIR --checkpoint DIR [--continuous SECONDS]
 
@@ -16,7 +18,14 @@ import datetime as dt
 import sys
 
 from vetload.plans.extracts import stays_extract
-from vetload.plans.reports import extract_and_report, extract_to_snapshot, query_to_snapshot, workload_report
+from vetload.plans.reports import (
+    extract_and_report,
+    extract_params_and_report,
+    extract_to_snapshot,
+    query_and_report,
+    query_to_snapshot,
+    workload_report,
+)
 from vetload.session import build_session
 from vetload.sources.tables import SALES_TABLES, STAY_TABLES, read_tables
 from vetload.streaming.incremental import start_incremental_snapshot
@@ -59,6 +68,11 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--csv", action="store_true")
     a.add_argument("--periods", help="comma-separated YYYY-MM columns for every matrix")
 
+    a.add_argument("--query", help="a saved .sql query with :start and :end to run instead of the sales extract")
+    a.add_argument("--by-dates", action="store_true", help="run the extract that takes a start and an end date")
+    a.add_argument("--start", default="2023-01-01", help="first document date (with --query or --by-dates)")
+    a.add_argument("--end", help="last document date, at midnight (default: today)")
+
     s = sub.add_parser("stays", help="list hospital stays with ward type, newest first")
     s.add_argument("--tables", required=True)
     s.add_argument("--out", required=True, help="output Parquet folder")
@@ -87,12 +101,17 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         out = workload_report(spark, snapshot=args.snapshot, snapshot_root=args.snapshots,
                               output_root=args.reports, fmt="csv" if args.csv else "parquet",
-                              periods=_periods(args.periods), n=args.older)
+                              periods=_periods(args.periods), n=args.older + 1)
         print(f"report rows: {out.count()}")
     elif args.command == "run":
-        out = extract_and_report(read_tables(spark, args.tables, SALES_TABLES), args.snapshots, args.reports,
-                                 as_of=_timestamp(args.as_of), fmt="csv" if args.csv else "parquet",
-                                 periods=_periods(args.periods))
+        tables = read_tables(spark, args.tables, SALES_TABLES)
+        form = {"fmt": "csv" if args.csv else "parquet", "periods": _periods(args.periods)}
+        if args.query:
+            out = query_and_report(tables, args.query, args.snapshots, args.reports, args.start, args.end, **form)
+        elif args.by_dates:
+            out = extract_params_and_report(tables, args.snapshots, args.reports, args.start, args.end, **form)
+        else:
+            out = extract_and_report(tables, args.snapshots, args.reports, as_of=_timestamp(args.as_of), **form)
         print(f"report rows: {out.count()}")
     elif args.command == "stays":
         t = read_tables(spark, args.tables, STAY_TABLES)

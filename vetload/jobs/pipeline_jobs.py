@@ -86,6 +86,12 @@ def sales_extract_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 _run_folder(spark, "snapshots"), _run_folder(spark, "reports"))
 
 
+def product_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved query over all product lines, its result saved and reported per class."""
+    tables = read_tables(spark, tables_dir, ("doc_header", "doc_line", "company", "product", "product_group"))
+    return R.query_and_report(tables, "product_lines_query.sql", _run_folder(spark, "snapshots"), _run_folder(spark, "reports"))
+
+
 def sales_extract_by_dates_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parameterised extract, saved, prepared and reported per class."""
     return R.extract_params_and_report(read_tables(spark, tables_dir, SALES_TABLES),

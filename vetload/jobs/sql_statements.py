@@ -155,6 +155,65 @@ SELECT Classificacao, Centro, Ano, Mes, {_PERIOD} AS Periodo, CAST(count(*) AS B
 FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL AND Mes IS NOT NULL
 GROUP BY Classificacao, Centro, Ano, Mes"""
 
+# ---- saved snapshots of different ages ------------------------------------------------
+
+_TYPED_SNAPSHOT = rf"""
+texts AS (
+    SELECT *, CASE WHEN contains(DataCriacao, ' -03') THEN split_part(DataCriacao, ' -03', 1)
+                   WHEN contains(DataCriacao, ' +00') THEN split_part(DataCriacao, ' +00', 1)
+                   WHEN contains(DataCriacao, ' GMT') THEN split_part(DataCriacao, ' GMT', 1)
+                   ELSE DataCriacao END AS created,
+           regexp_replace(replace(coalesce(ValorVenda, ''), 'R$', ''), '^{_WS}+|{_WS}+$', '', 'g') AS amount,
+           CASE WHEN regexp_full_match(DtDocumento, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                THEN try_cast(DtDocumento[7:10] || '-' || DtDocumento[4:5] || '-' || DtDocumento[1:2] AS DATE) END AS dated
+    FROM invoice_snapshot
+),
+plain AS (
+    SELECT *, CASE WHEN amount IN ('', '-') THEN '0' WHEN contains(amount, ',')
+                   THEN replace(replace(amount, '.', ''), ',', '.') ELSE amount END AS number
+    FROM texts
+),
+typed AS (
+    SELECT DISTINCT Centro, dated AS DtDocumento, Documento, {_parse_ts('created')} AS DataCriacao, IdCliente, CepCliente,
+           BairroCliente, IdAnimal, Secao, Familia, SubFamilia, CodProduto, Produto, Quantidade, PrecoVenda,
+           CAST(number AS DECIMAL(18, 2)) AS ValorVenda, PVP1, DescontoRS, ValorTotal,
+           {_parse_ts('DataExecucao')} AS DataExecucao
+    FROM plain
+    WHERE (DtDocumento IS NULL OR dated IS NOT NULL) AND (created IS NULL OR {_parse_ts('created')} IS NOT NULL)
+      AND (DataExecucao IS NULL OR {_parse_ts('DataExecucao')} IS NOT NULL)
+      AND regexp_full_match(number, '[+-]?[0-9]{{1,16}}(\.[0-9]{{1,2}})?')
+)"""
+
+IMPORTED_SNAPSHOT_SQL = f"WITH {_TYPED_SNAPSHOT} SELECT * FROM typed"
+
+_MERGED_HISTORY = f"""{_TYPED_SNAPSHOT},
+older AS (SELECT DISTINCT * EXCLUDE (Documento) FROM typed),
+newer AS (
+    SELECT DISTINCT * REPLACE (
+        try_cast(DtDocumento[7:10] || '-' || DtDocumento[4:5] || '-' || DtDocumento[1:2] AS DATE) AS DtDocumento,
+        DataCriacao AT TIME ZONE 'America/Sao_Paulo' AS DataCriacao, coalesce(ValorVenda, 0) AS ValorVenda,
+        DataExecucao AT TIME ZONE 'America/Sao_Paulo' AS DataExecucao)
+    FROM zoned_snapshot WHERE regexp_full_match(DtDocumento, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+),
+span AS (SELECT min(DtDocumento) AS first, max(DtDocumento) AS last FROM newer),
+replaced AS (SELECT older.* FROM older, span WHERE DtDocumento BETWEEN first AND last),
+merged AS (SELECT * FROM newer UNION ALL (FROM older EXCEPT ALL FROM replaced))"""
+
+MERGED_SALES_HISTORY_SQL = f"WITH {_MERGED_HISTORY} SELECT * FROM merged"
+
+REFRESHED_WORKLOAD_REPORT_SQL = f"""WITH {_MERGED_HISTORY},
+months AS (SELECT DISTINCT date_trunc('month', DataCriacao) AS touched FROM (FROM newer UNION ALL FROM replaced)
+           WHERE DataCriacao IS NOT NULL),
+cleaned AS (SELECT *, {_clean('Secao')} AS s_sec, {_clean('Familia')} AS s_fam, {_clean('Centro')} AS s_cen FROM merged),
+classed AS (SELECT *, {_CLASS} AS Classificacao, CAST(year(DataCriacao) AS INTEGER) AS Ano,
+                   CAST(month(DataCriacao) AS INTEGER) AS Mes FROM cleaned),
+prepared AS (SELECT *, {_HOURS} AS hora FROM classed)
+SELECT Classificacao, Centro, Ano, Mes, {_PERIOD} AS Periodo, CAST(count(*) AS BIGINT) AS Contagem,
+       CAST(sum(hora) AS DECIMAL(14, 2)) AS Total_Horas,
+       bool_or(date_trunc('month', DataCriacao) IN (SELECT touched FROM months)) AS Recalculado
+FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL
+GROUP BY Classificacao, Centro, Ano, Mes"""
+
 # ---- source tables -------------------------------------------------------------------
 
 LIVE_INVOICES_SQL = """SELECT * FROM doc_header
@@ -300,6 +359,24 @@ SELECT Centro, CAST(year(Data) AS INTEGER) AS Ano, CAST(month(Data) AS INTEGER)
 FROM d GROUP BY Centro, year(Data), month(Data)"""
 
 
+PRODUCT_LINES_REPORT_SQL = f"""
+WITH cleaned AS (
+    SELECT e.Sigla AS Centro, {_clean('e.Sigla')} AS s_cen, {_clean('s.Descricao')} AS s_sec, {_clean('f.Descricao')} AS s_fam,
+           CAST(year(h.DataCriacao) AS INTEGER) AS Ano, CAST(month(h.DataCriacao) AS INTEGER) AS Mes
+    FROM doc_line l JOIN doc_header h ON h.Id = l.IdCabecalhoDocumentoVenda
+    LEFT JOIN company e ON e.Id = h.IdEmpresa LEFT JOIN product p ON p.Numero = l.NumeroProduto
+    LEFT JOIN product_group s ON s.Id = p.IdSeccao AND s.Nivel = 'Seccao'
+    LEFT JOIN product_group f ON f.Id = p.IdFamilia AND f.Nivel = 'Familia'
+    WHERE upper(rtrim(l.TipoLinha)) = 'P' AND upper(rtrim(h.Documento)) = 'FAT' AND upper(rtrim(h.Estado)) <> 'A'
+      AND h.Data BETWEEN TIMESTAMP '2023-01-01' AND CAST(current_date AS TIMESTAMP)
+),
+classed AS (SELECT *, {_CLASS} AS Classificacao FROM cleaned),
+prepared AS (SELECT *, {_HOURS} AS hora FROM classed)
+SELECT Classificacao, Centro, Ano, Mes, {_PERIOD} AS Periodo, CAST(count(*) AS BIGINT) AS Contagem,
+       CAST(sum(hora) AS DECIMAL(14, 2)) AS Total_Horas
+FROM prepared WHERE Centro IS NOT NULL AND Ano IS NOT NULL
+GROUP BY Classificacao, Centro, Ano, Mes"""
+
 HOSPITAL_CENSUS_SQL = f"""
 WITH s AS (
   SELECT DISTINCT NumeroAnimal, DataEntrada, DataSaida, IdCentro, IdZona, Unidade, TipoZona FROM ({_STAYS})
@@ -551,5 +628,9 @@ def statements_by_job() -> dict[str, str]:
         "hospital_census_by_day": HOSPITAL_CENSUS_SQL,
         "audited_lines": AUDITED_LINES_SQL,
         "snapshot_against_sales": snapshot_against_sales_sql(),
+        "imported_snapshot": IMPORTED_SNAPSHOT_SQL,
+        "merged_sales_history": MERGED_SALES_HISTORY_SQL,
+        "refreshed_workload_report": REFRESHED_WORKLOAD_REPORT_SQL,
+        "product_lines_report": PRODUCT_LINES_REPORT_SQL,
         "narrowed_documents": NARROWED_DOCUMENTS_SQL,
     }

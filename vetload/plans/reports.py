@@ -34,6 +34,7 @@ from vetload.operators.aggregates import (
     period_cells,
     workload_totals,
 )
+from vetload.operators.filters import DEFAULT_START_DATE
 from vetload.operators.validate import REQUIRED_FOR_CLASSES, require_columns
 from vetload.plans.extracts import sales_extract, sales_extract_params
 from vetload.plans.prepare import prepare_sales
@@ -175,12 +176,12 @@ def _report_root(spark: SparkSession, output_root: str | None) -> str:
 def workload_report(spark: SparkSession, snapshot: DataFrame | str | None = None,
                     snapshot_root: str | None = None, output_root: str | None = None,
                     run_time: dt.datetime | None = None, fmt: str = "parquet",
-                    periods: list[str] | None = None, n: int = 0) -> DataFrame:
+                    periods: list[str] | None = None, n: int = 1) -> DataFrame:
     """The flagship job: load a snapshot, classify and prepare it, and report.
 
     ``snapshot`` is a DataFrame or a path; without it the newest snapshot under
-    ``snapshot_root`` is read, or with ``n`` the n-th before it. An empty input, or one lacking ``Secao`` or ``Familia``,
-    is rejected. Writes one count and one hours matrix per class under a run folder of
+    ``snapshot_root`` is read, or the ``n``-th newest. An empty input, or one lacking
+    ``Secao`` or ``Familia``, is rejected. Writes one count and one hours matrix per class under a run folder of
     ``output_root`` and returns the per-class long report
     (``Classificacao, Centro, Ano, Mes, Periodo, Contagem, Total_Horas``). ``periods``
     fixes the matrix columns for a schema that stays the same across runs.
@@ -229,6 +230,27 @@ def query_to_snapshot(tables: dict[str, DataFrame], snapshot_root: str, query_pa
     return result.limit(0) if path is None else read_snapshot(result.sparkSession, path)
 
 
+def query_and_report(tables: dict[str, DataFrame], query_path: str, snapshot_root: str, output_root: str | None = None,
+                     start: dt.date | str = DEFAULT_START_DATE, end: dt.date | str | None = None,
+                     name: str | None = None, run_time: dt.datetime | None = None, fmt: str = "parquet",
+                     periods: list[str] | None = None) -> DataFrame:
+    """Run a user's own saved query between two dates, save its result and report from it.
+
+    The query has the named parameters ``:start`` and ``:end`` (today by default). Text that
+    is no ISO date is an error, and so is a result without ``Secao`` or ``Familia``; both
+    are found before anything is written. An empty result saves and writes nothing and
+    returns no rows.
+    """
+    dates = {"start": start, "end": end or dt.date.today()}
+    args = {k: dt.date.fromisoformat(str(v)).isoformat() for k, v in dates.items()}
+    spark = next(iter(tables.values())).sparkSession
+    result = require_columns(run_saved_query(spark, tables, query_path, args), REQUIRED_FOR_CLASSES, allow_empty=True)
+    path = write_snapshot(result, snapshot_root, name=name, run_time=run_time)
+    if path is None:
+        return _empty_report(spark)
+    return workload_report(spark, path, output_root=output_root, run_time=run_time, fmt=fmt, periods=periods)
+
+
 def extract_and_report(tables: dict[str, DataFrame], snapshot_root: str, output_root: str | None = None,
                        as_of: dt.datetime | str | None = None, run_time: dt.datetime | None = None,
                        name: str | None = None, fmt: str = "parquet",
@@ -272,6 +294,6 @@ def extract_params_and_report(tables: dict[str, DataFrame], snapshot_root: str,
 
 __all__ = [
     "ReportRun", "class_reports", "class_slice", "extract_and_report", "extract_params_and_report",
-    "extract_to_snapshot", "overall_report", "query_to_snapshot", "report_from_prepared", "workload_report",
+    "extract_to_snapshot", "overall_report", "query_and_report", "query_to_snapshot", "report_from_prepared", "workload_report",
     "write_class_matrices", "write_overall_matrices", "COUNT_SUFFIX", "HOURS_SUFFIX",
 ]

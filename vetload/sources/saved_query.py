@@ -1,7 +1,8 @@
 """Queries kept as UTF-8 ``.sql`` files, run by Spark SQL over registered tables.
 
-The default saved query is the sales extract (``sales_extract_query.sql`` beside this
-module), with named parameters ``:start`` and ``:as_of``.
+Two queries are bundled beside this module and found by their file name: the sales extract
+(``sales_extract_query.sql``, the default), with named parameters ``:start`` and ``:as_of``, and
+all product lines (``product_lines_query.sql``), with ``:start`` and ``:end``.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ DEFAULT_ARGS = {"start": "2023-01-01 00:00:00", "as_of": ""}
 
 
 def read_query_text(spark: SparkSession, path: str | None = None) -> str:
-    """The text of a saved query: a local file, a file on the cluster's file system, or
-    the bundled sales extract when no path is given."""
-    if path is None:
-        return resources.files("vetload.sources").joinpath(DEFAULT_QUERY).read_text(encoding="utf-8")
+    """The text of a saved query: a bundled one by its file name (the sales extract when no
+    path is given), a local file, or a file on the cluster's file system."""
+    bundled = resources.files("vetload.sources").joinpath(path or DEFAULT_QUERY)
+    if os.path.basename(path or DEFAULT_QUERY) == (path or DEFAULT_QUERY) and bundled.is_file():
+        return bundled.read_text(encoding="utf-8")
     if os.path.exists(path):
         with open(path, encoding="utf-8") as fh:
             return fh.read()

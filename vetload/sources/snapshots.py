@@ -143,16 +143,18 @@ def list_snapshots(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc("modified"), F.desc("snapshot")))
 
 
-def latest_snapshot_path(spark: SparkSession, root: str, n: int = 0) -> str:
-    """Path of the n-th newest snapshot (0 = newest) by modification time."""
+def latest_snapshot_path(spark: SparkSession, root: str, n: int = 1) -> str:
+    """Path of the n-th newest snapshot (1 = newest) by modification time."""
+    if n < 1:
+        raise ValueError("snapshots are counted from 1, the newest")
     if not path_exists(spark, root):
         raise FileNotFoundError(f"no snapshot folder {root}")
-    rows = list_snapshots(spark, root).limit(n + 1).collect()
-    if len(rows) <= n:
-        raise FileNotFoundError(f"fewer than {n + 1} snapshot(s) under {root}")
-    return rows[n]["path"]
+    rows = list_snapshots(spark, root).limit(n).collect()
+    if len(rows) < n:
+        raise FileNotFoundError(f"fewer than {n} snapshot(s) under {root}")
+    return rows[-1]["path"]
 
 
-def read_latest_snapshot(spark: SparkSession, root: str, n: int = 0) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """Load the n-th newest snapshot under ``root`` (the newest by default)."""
     return read_snapshot(spark, latest_snapshot_path(spark, root, n))

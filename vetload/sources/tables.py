@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 from vetload.operators.validate import InputError, missing_columns
@@ -71,6 +72,10 @@ SCHEMAS: dict[str, StructType] = {
         ("ValorTotal", LIST_VALUE), ("DataExecucao", StringType()),
     ),
 }
+# A newer job's snapshot: no document labels, times as instants, the sale value as money.
+_ZONED = {"DataCriacao": TimestampType(), "DataExecucao": TimestampType(), "ValorVenda": MONEY}
+SCHEMAS["zoned_snapshot"] = _schema(*(
+    (f.name, _ZONED.get(f.name, f.dataType)) for f in SCHEMAS["invoice_snapshot"] if f.name != "Documento"))
 
 # The tables the sales extract joins.
 SALES_TABLES = (
