@@ -119,3 +119,25 @@ def test_documents_may_arrive_after_the_start(spark, small_dir, scratch):
         query.stop()
     want = sales_extract(read_tables(spark, small_dir), as_of=AS_OF)
     assert bag(read_incremental_snapshot(spark, snap).collect()) == bag(want.collect())
+
+
+def test_lines_wait_for_their_documents(spark, small_dir, scratch):
+    src, staged = os.path.join(scratch, "tables"), os.path.join(scratch, "staged")
+    os.makedirs(src + "/doc_header.parquet")
+    os.makedirs(staged)
+    link_tables(small_dir, src, [t for t in SALES_TABLES if t not in ("doc_line", "doc_header")])
+    headers = split_table(small_dir, staged, "doc_header", 3)
+    lines = split_table(small_dir, staged, "doc_line", 3)
+    snap = os.path.join(scratch, "snap")
+
+    def arrive(path, folder=""):
+        os.rename(path, os.path.join(src, folder, os.path.basename(path)))
+        start_incremental_snapshot(spark, src, snap, snap + "_ckpt", as_of=AS_OF).awaitTermination()
+        return read_incremental_snapshot(spark, snap).count()
+
+    os.rename(lines[0], os.path.join(src, os.path.basename(lines[0])))
+    taken = [arrive(headers[2], "doc_header.parquet"), arrive(lines[1]), arrive(lines[2]),
+             arrive(headers[0], "doc_header.parquet"), arrive(headers[1], "doc_header.parquet")]
+    want = sales_extract(read_tables(spark, small_dir), as_of=AS_OF)
+    assert taken[2] < taken[3] < taken[4] == want.count()  # documents alone bring rows in
+    assert bag(read_incremental_snapshot(spark, snap).collect()) == bag(want.collect())

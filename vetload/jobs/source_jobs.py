@@ -124,9 +124,8 @@ def line_animal_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_animals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line's animal: the document's if it exists, else the line's."""
-    doc_animals = _t(spark, tables_dir, "animal").select(F.col("Numero").alias("AnimalDocumento"))
-    lines = _lines_with_header(spark, tables_dir)
-    out = lines.join(doc_animals, F.col("NumeroAnimal") == F.col("AnimalDocumento"), "left")
+    out = J.join_known_animal(_lines_with_header(spark, tables_dir), _t(spark, tables_dir, "animal"),
+                              "NumeroAnimal", "AnimalDocumento")
     return out.select(F.col("Id").alias("IdDocumento"), J.resolve_animal().alias("IdAnimal"))
 
 

@@ -49,6 +49,7 @@ HOT_KEY_SUPPORT = 0.01
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_COUNT = 1000
 HOT_KEY_MAX = 100
+HOT_KEY_TRACKED = 4096  # values that a sketch follows; it misses none with a thousandth of the rows
 SALT_BUCKETS = 64
 
 
@@ -83,7 +84,9 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
 def hot_keys(df: DataFrame, columns: list[str], support: float = HOT_KEY_SUPPORT,
              fraction: float = HOT_KEY_SAMPLE, min_count: int = HOT_KEY_MIN_COUNT,
              max_keys: int = HOT_KEY_MAX, seed: int = 17) -> dict[str, list]:
-    """Heavy hitters of each column, counted on a sample.
+    """Heavy hitters of each column, found on a sample by one job for all columns.
+
+    Each task keeps a small frequent-items sketch per column; the sketches are merged.
 
     A value is hot when the sample holds it at least ``support`` of the time and at
     least ``min_count`` times (so a small table, which cannot be skewed enough to
@@ -92,18 +95,11 @@ def hot_keys(df: DataFrame, columns: list[str], support: float = HOT_KEY_SUPPORT
     chooses which keys are salted: every key, listed or not, still joins exactly, and
     unlisted heavy keys are left to adaptive execution's skew-join splitting.
     """
-    sample = df.select(*columns).sample(fraction=fraction, seed=seed)
-    n = sample.count()
+    sketches = [F.expr(f"approx_top_k(`{c}`, {max_keys + 1}, {HOT_KEY_TRACKED})") for c in columns]
+    n, *tops = df.select(*columns).sample(fraction=fraction, seed=seed).agg(F.count("*"), *sketches).first()
     threshold = max(support * n, min_count)
-    out: dict[str, list] = {c: [] for c in columns}
-    if n < threshold:
-        return out
-    for c in columns:
-        rows = (sample.where(F.col(c).isNotNull()).groupBy(c).count()
-                .where(F.col("count") >= F.lit(threshold))
-                .orderBy(F.desc("count")).limit(max_keys).collect())
-        out[c] = [r[0] for r in rows]
-    return out
+    return {c: [item for item, count in top if item is not None and count >= threshold][:max_keys]
+            for c, top in zip(columns, tops)}
 
 
 def left_join_salted(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -168,15 +164,18 @@ def header_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return headers.join(ln, headers["Id"] == ln["IdCabecalhoDocumentoVenda"], "inner")
 
 
-def join_lookups(headers: DataFrame, company: DataFrame, client: DataFrame) -> DataFrame:
+def join_lookups(headers: DataFrame, company: DataFrame, client: DataFrame, hot: list | None = None) -> DataFrame:
     """Add ``Centro`` (company code by ``IdEmpresa``) and the client's ``CepCliente`` and
-    ``BairroCliente``; unmatched or NULL keys give NULL and every header row stays."""
+    ``BairroCliente``; unmatched or NULL keys give NULL and every header row stays.
+
+    ``hot`` lists clients with very many documents; by default they are looked for.
+    """
     comp = bounded_broadcast(company.select(F.col("Id").alias("IdEmpresa"), F.col("Sigla").alias("Centro")))
     cli = client.select(F.col("Numero").alias("NumeroCliente"), F.col("CEP").alias("CepCliente"),
                         F.col("BairroMorada").alias("BairroCliente"))
     out = headers.join(comp, on="IdEmpresa", how="left")
-    return left_join_spread_nulls(out, cli, "NumeroCliente", "NumeroCliente", spread_by=["Id"]) \
-        if "Id" in headers.columns else out.join(cli, on="NumeroCliente", how="left")
+    hot = hot_keys(headers, ["NumeroCliente"])["NumeroCliente"] if hot is None else hot
+    return left_join_salted(out, cli, "NumeroCliente", "NumeroCliente", hot)
 
 
 def price_rows(price_list: DataFrame) -> DataFrame:
@@ -230,19 +229,22 @@ def join_cart_lines(lines: DataFrame, cart_line: DataFrame) -> DataFrame:
     return left_join_spread_nulls(lines, cart, "IdLinhaCarrinhoVendas", "IdLinhaCarrinhoVendas")
 
 
-def animal_ids(animal: DataFrame, name: str) -> DataFrame:
-    """The animal numbers, as a one-column key table named ``name``."""
-    return animal.select(F.col("Numero").alias(name))
+def join_known_animal(lines: DataFrame, animal: DataFrame, key: str, name: str, hot: list | None = None) -> DataFrame:
+    """Add ``name``: the animal number in ``key`` if the animal table has it, else NULL.
+
+    ``hot`` lists animals with very many lines; by default they are looked for.
+    """
+    hot = hot_keys(lines, [key])[key] if hot is None else hot
+    known = animal.select(F.col("Numero").alias(key), F.col("Numero").alias(name))
+    return left_join_salted(lines, known, key, key, hot)
 
 
-def join_animal_roles(lines_with_header: DataFrame, animal: DataFrame) -> DataFrame:
+def join_animal_roles(lines_with_header: DataFrame, animal: DataFrame, hot: dict[str, list] | None = None) -> DataFrame:
     """Look the animal up twice: ``AnimalDocumento`` by the header's animal and
     ``AnimalLinha`` by the line's animal; NULL when absent."""
-    doc = lines_with_header.join(
-        animal_ids(animal, "AnimalDocumento"),
-        F.col("NumeroAnimal") == F.col("AnimalDocumento"), "left")
-    return doc.join(animal_ids(animal, "AnimalLinha"),
-                    F.col("NumeroAnimalLinha") == F.col("AnimalLinha"), "left")
+    hot = hot_keys(lines_with_header, ["NumeroAnimal", "NumeroAnimalLinha"]) if hot is None else hot
+    doc = join_known_animal(lines_with_header, animal, "NumeroAnimal", "AnimalDocumento", hot["NumeroAnimal"])
+    return join_known_animal(doc, animal, "NumeroAnimalLinha", "AnimalLinha", hot["NumeroAnimalLinha"])
 
 
 def resolve_animal(document_animal: Column | str = "AnimalDocumento",

@@ -11,6 +11,10 @@ Exactly once, across stops and restarts:
   mode, so a batch replayed after a crash replaces its earlier partial output;
 * the anti-join reads only rows of earlier batches.
 
+A product line may arrive before its document. Lines whose document is not there yet wait
+beside the snapshot, and every later batch takes them up again. New documents start a batch
+of their own, so a waiting line needs no further line to be found.
+
 The anti-join never scans the whole snapshot: the snapshot is partitioned by document
 month, and a fact row can only repeat a row of the same document month, so only the
 months present in the batch are read (a short, bounded list of partition values).
@@ -26,14 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vetload.operators.filters import DEFAULT_START
-from vetload.operators.joins import FAMILY_KEYWORDS, SECTION_KEYWORDS
+from vetload.operators.joins import FAMILY_KEYWORDS, SECTION_KEYWORDS, product_lines
 from vetload.plans.extracts import SALES_FACT_COLUMNS, sales_extract
-from vetload.sources.tables import SALES_TABLES, read_tables, stream_table
+from vetload.sources.tables import SCHEMAS, SALES_TABLES, read_tables, stream_table
 
 MONTH_PARTITION = "doc_month"
 BATCH_PARTITION = "batch_id"
 DATA_FOLDER = "data"
 EMPTY_FOLDER = "empty"
+WAITING_FOLDER = "waiting"
 
 
 def document_month(dt_documento: str = "DtDocumento"):
@@ -70,6 +75,12 @@ def _existing_rows(spark: SparkSession, data_path: str, months: list[str], batch
     return None if stored is None else stored.where(F.col(MONTH_PARTITION).isin(months) & (F.col(BATCH_PARTITION) < batch_id))
 
 
+def lines_without_document(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Product lines whose document is not among ``headers``."""
+    known = headers.select(F.col("Id").alias("IdCabecalhoDocumentoVenda"))
+    return product_lines(lines).join(known, "IdCabecalhoDocumentoVenda", "left_anti").select(*SCHEMAS["doc_line"].names)
+
+
 def make_batch_writer(read_others: Callable[[], dict[str, DataFrame]], snapshot_path: str,
                       as_of: dt.datetime | str | None, start: dt.datetime | str,
                       section_keywords: Iterable[str], family_keywords: Iterable[str]):
@@ -77,13 +88,20 @@ def make_batch_writer(read_others: Callable[[], dict[str, DataFrame]], snapshot_
 
     ``read_others`` gives the other source tables; each batch reads them anew, so lines
     meet documents, prices and clients that arrived after the stream was started. Every
-    batch has a folder of its own, which a replay of the batch replaces.
+    batch has a folder of its own, which a replay of the batch replaces. Waiting lines lie
+    in two folders in turn: a batch reads the one that the batch before it wrote.
     """
     data_path = f"{snapshot_path.rstrip('/')}/{DATA_FOLDER}"
+    waiting_path = f"{snapshot_path.rstrip('/')}/{WAITING_FOLDER}"
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
+        waiting = _stored(spark, f"{waiting_path}/{(batch_id + 1) % 2}") if batch_id else None
+        lines = lines if waiting is None else lines.unionByName(waiting)
         batch_tables = read_others() | {"doc_line": lines}
+        # the same listing of documents decides what is extracted and what waits
+        (lines_without_document(lines, batch_tables["doc_header"])
+         .write.mode("overwrite").parquet(f"{waiting_path}/{batch_id % 2}"))
         facts = (sales_extract(batch_tables, as_of=as_of, start=start, section_keywords=section_keywords,
                                family_keywords=family_keywords)
                  .withColumn(MONTH_PARTITION, document_month()))
@@ -117,11 +135,13 @@ def start_incremental_snapshot(spark: SparkSession, tables_dir: str, snapshot_pa
                                available_now: bool = True, processing_time: str | None = None):
     """Start the stream that appends new invoice lines to the snapshot; return the query.
 
-    ``doc_line`` files arriving in ``tables_dir`` are the stream; each batch reads the other
-    tables as they then stand. With ``available_now`` the query processes what is there and stops.
+    ``doc_line`` files arriving in ``tables_dir`` are the stream, and new ``doc_header`` files
+    start a batch too; each batch reads the other tables as they then stand. With ``available_now`` the query processes what is there and stops.
     """
     others = [t for t in SALES_TABLES if t != "doc_line"]
     lines = stream_table(spark, tables_dir, "doc_line", max_files_per_trigger)
+    arrivals = stream_table(spark, tables_dir, "doc_header", max_files_per_trigger).where(F.lit(False))
+    lines = lines.unionByName(arrivals.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["doc_line"])))
     writer = (lines.writeStream
               .foreachBatch(make_batch_writer(lambda: read_tables(spark, tables_dir, others), snapshot_path, as_of, start,
                                               section_keywords, family_keywords))
