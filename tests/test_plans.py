@@ -69,10 +69,25 @@ def test_approx_profile_merges_sketches_in_two_levels(spark, small_dir):
     def keys(ln):
         return ln.split("keys=[", 1)[1].split("]", 1)[0]
 
-    # sketches are built per (column, bucket of input partitions) ...
-    assert any("partial_hll_sketch_agg" in ln and "column_name" in keys(ln) and "bucket" in keys(ln)
-               for ln in aggregates)
-    # ... and only then merged per column
-    assert any("hll_union_agg" in ln and "bucket" not in keys(ln) and "column_name" in keys(ln)
-               for ln in aggregates)
-    assert "Exchange hashpartitioning(column_name" in plan
+    # each column reads itself only; its sketches are built per bucket of input partitions ...
+    n_columns = len(read_table(spark, small_dir, "doc_line").columns)
+    assert sum("partial_hll_sketch_agg" in ln and "bucket" in keys(ln) for ln in aggregates) == n_columns
+    assert "ReadSchema: struct<Quantidade:decimal(12,3)>" in plan
+    # ... and only then merged
+    assert any("hll_union_agg" in ln and "bucket" not in keys(ln) for ln in aggregates)
+    assert "Exchange hashpartitioning(bucket" in plan and "Generate" not in plan
+
+
+def plan_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from plan_nodes(children.apply(i))
+
+
+def test_product_texts_do_not_travel_to_the_carts(spark, small_dir):
+    plan = sales_extract(read_tables(spark, small_dir))._jdf.queryExecution().optimizedPlan()
+    joins = [n for n in plan_nodes(plan) if n.nodeName() == "Join" and "CarrinhoCriacao" in n.right().output().mkString(",")]
+    assert len(joins) == 1
+    dealt = {column.split("#")[0] for column in joins[0].left().output().mkString(",").split(",")}
+    assert "Quantidade" in dealt and not dealt & {"Produto", "CodProduto", "Secao", "Familia", "SubFamilia"}

@@ -31,6 +31,14 @@ def test_profile_against_brute_force(spark, small_dir):
             assert (r.min_value, r.max_value) == tuple(typed)
 
 
+def test_profile_of_large_decimals_and_compound_types(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (99999999999999999999999999999999999999BD, array(2), date'2024-01-02', 1.5D),
+        (-99999999999999999999999999999999999999BD, array(10), null, double('NaN')), (5BD, array(2), null, 1.5D) AS t(n, a, d, f)""")
+    for profile, distinct in ((column_profile, "n_distinct"), (column_profile_approx, "distinct_approx")):
+        got = [(r.min_value, r.max_value, r[distinct], r.n_null) for r in profile(rows).collect()]
+        assert got == [("-" + "9" * 38, "9" * 38, 3, 0), ("[10]", "[2]", 2, 0), ("2024-01-02", "2024-01-02", 1, 2), ("1.5", "NaN", 2, 0)]
+
+
 def test_low_cardinality_threshold(spark):
     four = spark.createDataFrame([("a",), ("b",), ("a",), ("b",)], "t string")
     five = spark.createDataFrame([("a",), ("b",), ("a",), ("b",), ("a",)], "t string")

@@ -1,39 +1,36 @@
 """Column profiles, schema narrowing and value samples.
 
-A profile turns each row into one ``(column, text, number)`` entry per column and
-runs a single aggregation grouped by column name. Integers and decimals are carried as
-exact decimals, never turned into text per value; only each column's minimum and
-maximum become text at the end. Exact distinct counts then shuffle
-only distinct ``(column, value)`` pairs, after map-side de-duplication, so the work is
-spread by value rather than piled onto one task. The approximate profile replaces
-that with HyperLogLog sketches of a 64-bit hash of each value, which merge without
-shuffling the values at all; they merge in two levels (per column and bucket of input
-partitions, then per column), so no task merges more than a bounded number of
-sketches however many input tasks there are.
-Numbers keep numeric order through a decimal copy of the value; text keeps binary
-order. (A single wide aggregate of four functions per column would be simpler, but
-its generated code outgrows the JIT limits on wide tables and runs interpreted.)
+Each column is profiled on its own, in its own type, and all columns in one job: a column's
+branch reads only that column from the files. For exact distinct counts, a column's values
+are counted by value, with most of the counting done before the shuffle; range, NULLs and
+distinct count all follow from those counts, and a very common value costs one row per task.
+The approximate profile shuffles no values: each task keeps a HyperLogLog sketch, and
+sketches merge in two levels (by bucket of input partitions, then all), so no task merges
+more than a bounded number of them however many input tasks there are.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     ByteType,
-    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
     IntegralType,
     LongType,
-    NumericType,
+    MapType,
     ShortType,
     StringType,
-    StructField,
     StructType,
+    VariantType,
 )
 
 # Text columns whose distinct values are fewer than this share of the rows are
@@ -44,46 +41,12 @@ LOW_CARDINALITY_RATIO = 0.5
 APPROX_RSD = 0.01
 # Buckets of input partitions whose sketches are merged first, before the per-column merge.
 SKETCH_BUCKETS = 256
-# Exact numeric image of integers and decimals up to 28 integer digits, used to order numbers.
-_NUMERIC_ORDER = DecimalType(38, 10)
+# Columns of these types are compared as text.
+_COMPOUND = (ArrayType, MapType, StructType, BinaryType, VariantType)
 
 PROFILE_FIELDS = ("column_name", "data_type", "n_rows", "n_null", "min_value", "max_value")
 
 
-def _kind(dtype) -> str:
-    if isinstance(dtype, (IntegralType, DecimalType)):
-        return "exact"
-    if isinstance(dtype, NumericType):
-        return "float"
-    return "text"
-
-
-def _entries(df: DataFrame, bucketed: bool = False) -> DataFrame:
-    """One ``(column_name, txt, num, present)`` entry per row and column.
-
-    Integers and decimals travel as an exact decimal only (no text per value); floats
-    carry both, text and other types carry their text. ``bucketed`` adds the row's
-    bucket of input partitions.
-    """
-    entries = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        kind = _kind(f.dataType)
-        txt = F.lit(None).cast("string") if kind == "exact" else c.cast("string")
-        if kind == "exact":
-            num = c.try_cast(_NUMERIC_ORDER)
-        elif kind == "float":
-            num = c.cast("double").try_cast(_NUMERIC_ORDER)
-        else:
-            num = F.lit(None).cast(_NUMERIC_ORDER)
-        entries.append(F.struct(F.lit(f.name).alias("column_name"), txt.alias("txt"), num.alias("num"),
-                                c.isNotNull().alias("present")))
-    if bucketed:
-        return df.select((F.spark_partition_id() % SKETCH_BUCKETS).alias("bucket"),
-                         F.explode(F.array(*entries)).alias("e")).select("bucket", "e.*")
-    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
 def _sketch_size(rsd: float) -> int:
     """The HyperLogLog register count exponent whose standard error is at most ``rsd``."""
     if rsd <= 0:
@@ -91,85 +54,55 @@ def _sketch_size(rsd: float) -> int:
     return min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
 
 
-def _exact_stats(entries: DataFrame) -> DataFrame:
-    value = F.when(F.col("present"), F.struct("txt", "num"))
-    return entries.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("present"), 1)).alias("n_present"),
-        F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
-        F.min("num").alias("min_num"), F.max("num").alias("max_num"),
-        F.min_by("txt", "num").alias("min_num_txt"), F.max_by("txt", "num").alias("max_num_txt"),
-        F.count_distinct(value).cast("long").alias("n_distinct"))
-
-
-def _approx_stats(entries: DataFrame, rsd: float) -> DataFrame:
-    hashed = F.when(F.col("present"), F.xxhash64("txt", "num"))
-    first = entries.groupBy("column_name", "bucket").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("present"), 1)).alias("n_present"),
-        F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
-        F.min("num").alias("min_num"), F.max("num").alias("max_num"),
-        F.min_by("txt", "num").alias("min_num_txt"), F.max_by("txt", "num").alias("max_num_txt"),
-        F.hll_sketch_agg(hashed, _sketch_size(rsd)).alias("sketch"))
-    return first.groupBy("column_name").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_present").alias("n_present"),
-        F.min("min_txt").alias("min_txt"), F.max("max_txt").alias("max_txt"),
-        F.min("min_num").alias("min_num"), F.max("max_num").alias("max_num"),
-        F.min_by("min_num_txt", "min_num").alias("min_num_txt"),
-        F.max_by("max_num_txt", "max_num").alias("max_num_txt"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("n_distinct"))
-
-
-def _profile(df: DataFrame, approx: bool, rsd: float) -> DataFrame:
-    fields = df.schema.fields
-    if not fields:
-        return df.sparkSession.createDataFrame([], StructType([StructField(n, StringType()) for n in PROFILE_FIELDS]))
-    stats = _approx_stats(_entries(df, bucketed=True), rsd) if approx else _exact_stats(_entries(df))
-    meta = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString(), _kind(f.dataType), isinstance(f.dataType, StringType))
-         for i, f in enumerate(fields)],
-        "position int, column_name string, data_type string, kind string, is_text boolean")
-    # An empty table has no entries; its columns still get a row each, with zero rows.
-    out = F.broadcast(meta).join(stats, "column_name", "left")
-
-    def exact_text(bound: str):
-        # an exact number back in its column's own type, then as text
-        expr = None
-        for f in fields:
-            if _kind(f.dataType) != "exact":
-                continue
-            term = F.col(bound).cast(f.dataType).cast("string")
-            expr = (F.when(F.col("column_name") == f.name, term) if expr is None
-                    else expr.when(F.col("column_name") == f.name, term))
-        return expr if expr is not None else F.lit(None).cast("string")
-
-    def bound_value(bound: str, by_num: str, plain: str):
-        return (F.when(F.col("kind") == "exact", exact_text(bound))
-                .when(F.col("kind") == "float", F.col(by_num))
-                .otherwise(F.col(plain)))
-
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-    low = (F.col("is_text") & (n_rows > 0)
-           & (F.col("n_distinct").cast("double") / n_rows.cast("double") < F.lit(LOW_CARDINALITY_RATIO)))
-    return out.select(
-        "column_name", "data_type", n_rows.alias("n_rows"),
-        (n_rows - F.coalesce(F.col("n_present"), F.lit(0))).cast("long").alias("n_null"),
-        bound_value("min_num", "min_num_txt", "min_txt").alias("min_value"),
-        bound_value("max_num", "max_num_txt", "max_txt").alias("max_value"),
-        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
-        F.coalesce(low, F.lit(False)).alias("low_cardinality"),
-        "position").orderBy("position").drop("position")
+def _exact_stats(values: DataFrame) -> DataFrame:
+    """One row on the column ``value``: everything follows from its distinct values and their counts."""
+    counted = values.groupBy("value").agg(F.count("*").alias("n"))
+    return counted.agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("value").alias("n_distinct"))
+
+
+def _approx_stats(values: DataFrame, rsd: float) -> DataFrame:
+    """The same with a sketch instead of the values, merged by bucket of input partitions first."""
+    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+    merged = values.withColumn("bucket", F.spark_partition_id() % SKETCH_BUCKETS).groupBy("bucket").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.min("value").alias("low"), F.max("value").alias("high"), F.hll_sketch_agg(hashed, _sketch_size(rsd)).alias("sketch"))
+    return merged.agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
+
+
+def _profile(df: DataFrame, stats_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stats of every column, in the table's order. An empty table gives a row per column too."""
+    rows = []
+    for position, f in enumerate(df.schema.fields):
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, _COMPOUND):
+            value = value.cast("string")
+        n_rows, n_distinct = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_rows", "n_distinct"))
+        low = (n_distinct < LOW_CARDINALITY_RATIO * n_rows) if isinstance(f.dataType, StringType) else F.lit(False)
+        rows.append(stats_of(df.select(value.alias("value"))).select(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), n_rows.alias("n_rows"),
+            F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"), F.col("low").cast("string").alias("min_value"),
+            F.col("high").cast("string").alias("max_value"), n_distinct.alias("n_distinct"), low.alias("low_cardinality"),
+            F.lit(position).alias("position")))
+    if not rows:
+        return df.sparkSession.createDataFrame([], ", ".join(PROFILE_FIELDS).replace(",", " string,") + " string, n_distinct long, low_cardinality boolean")
+    return reduce(DataFrame.unionAll, rows).orderBy("position").drop("position")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, NULLs, min and max as text, exact distinct count
     and whether a text column is low-cardinality."""
-    return _profile(df, approx=False, rsd=APPROX_RSD)
+    return _profile(df, _exact_stats)
 
 
 def column_profile_approx(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """As :func:`column_profile`, but distinct counts are HyperLogLog estimates
     (``distinct_approx``) with relative standard error at most ``rsd``; every other
     figure is exact."""
-    return (_profile(df, approx=True, rsd=rsd)
+    return (_profile(df, lambda values: _approx_stats(values, rsd))
             .select(*PROFILE_FIELDS, F.col("n_distinct").alias("distinct_approx")))
 
 

@@ -13,10 +13,10 @@ The sales extract is one logical plan over nine source tables:
    headers, which are about a quarter as many rows as the lines. Client and animal
    keys that hold a large share of the documents, and NULL keys, are salted over many
    tasks.
-5. Lines get their cart execution time; lines without a cart id are spread over
-   partitions instead of piling into one.
-6. Headers and lines meet in one shuffle join on the document id; the catalogue
-   join then needs no shuffle.
+5. Headers and lines meet in one shuffle join on the document id.
+6. Lines get their cart execution time; lines without a cart id are spread over
+   partitions instead of piling into one. The catalogue's texts join last, without a
+   shuffle, so they don't travel to the carts.
 7. The projected rows are made distinct (map-side partial aggregation first).
 """
 
@@ -154,10 +154,11 @@ def _sales_rows(tables: dict[str, DataFrame], headers: DataFrame,
                      "Quantidade", "PV", "ValorTotal", "SubTotalDescontos"))
     cart = tables["cart_line"].select(F.col("Id").alias("IdLinhaCarrinhoVendas"),
                                       F.col("DataCriacao").alias("CarrinhoCriacao"))
-    sold = (hdr.join(lines, on="Id", how="inner")
-            .join(catalogue, on=["NumeroProduto", "IdCentro"], how="inner"))
-    # last, so that only lines of the chosen documents are dealt out to meet the carts
-    return left_join_spread_nulls(sold, cart, "IdLinhaCarrinhoVendas", "IdLinhaCarrinhoVendas")
+    # only lines of the chosen documents are dealt out to meet the carts; the product texts
+    # join them afterwards, so that they don't travel along
+    sold = left_join_spread_nulls(hdr.join(lines, on="Id", how="inner"), cart, "IdLinhaCarrinhoVendas", "IdLinhaCarrinhoVendas",
+                                  spread_by=["Id", "NumeroProduto"])
+    return sold.join(catalogue, on=["NumeroProduto", "IdCentro"], how="inner")
 
 
 def _fact_values() -> dict[str, object]:
