@@ -162,7 +162,7 @@ def _groups(column: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-_encoders: dict[str, _Encoder] = {}  # one per Python worker and vocabulary, kept between tasks
+_encoders: dict[str, _Encoder] = {}  # the worker's last one, by vocabulary, kept between tasks
 
 
 def _batches(columns: list[pa.Array], names: list[str], results: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +197,7 @@ class ByteBpeCodec:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if name not in _encoders:
+                _encoders.clear()
                 _encoders[name] = _Encoder(ranks.value)
             for batch in batches:
                 ids = (x for group in _groups(batch.column(1)) for x in _encoders[name].encode(group, pattern))
