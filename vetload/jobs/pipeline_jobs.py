@@ -16,8 +16,10 @@ from vetload.operators.aggregates import CENTRE, PERIOD, class_slice
 from vetload.plans import indicators
 from vetload.plans import reports as R
 from vetload.plans.audits import compare_reports, hospital_census, line_audit
+from vetload.plans.care import stay_billing, surgery_followup
 from vetload.plans.extracts import sales_extract, sales_extract_params, stays_extract
 from vetload.plans.indicators import late_entries, sales_value_report, stay_occupancy
+from vetload.plans.planning import procedure_peaks, workload_forecast
 from vetload.plans.prepare import prepare_sales
 from vetload.session import work_dir
 from vetload.sources.exports import read_matrix
@@ -208,3 +210,23 @@ def snapshot_against_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The workload report of the saved snapshot compared with that of a fresh extract."""
     return compare_reports(R.class_reports(prepare_sales(saved_snapshot(spark, tables_dir))),
                            sales_class_report(spark, tables_dir))
+
+
+def busiest_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most procedures under way at once, per centre, class and day of the prepared extract."""
+    return procedure_peaks(prepared_sales(spark, tables_dir))
+
+
+def forecast_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard hours expected per class and centre for six months, beside those reported since."""
+    return workload_forecast(R.class_reports(prepare_sales(saved_snapshot(spark, tables_dir))))
+
+
+def billed_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hospital stay with what was invoiced for its animal meanwhile."""
+    return stay_billing(read_tables(spark, tables_dir, ("stay", "company", "ward", "doc_header", "doc_line", "animal")))
+
+
+def surgery_return_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surgeries per centre and month of the prepared extract, and those followed by a return visit."""
+    return surgery_followup(prepared_sales(spark, tables_dir))
