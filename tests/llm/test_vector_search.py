@@ -2,7 +2,9 @@
 
 import random
 
-from vetload.llm.vector_search import binary_codes, nearest_codes
+import numpy as np
+
+from vetload.llm.vector_search import nearest_codes, nearest_vectors
 
 
 def test_same_as_brute_force(spark):
@@ -22,12 +24,31 @@ def test_same_as_brute_force(spark):
         assert [found[n] for n in range(1, 8)] == want
 
 
+def test_finds_most_true_neighbours(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4000, 64)).astype(np.float32)  # without clusters, the hardest case
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_vectors(df, df.filter("vec_id % 20 = 0"), shard_rows=1500, block_rows=90).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.neighbour_id, r.distance))
+    assert set(found) == set(range(0, 4000, 20))
+    hits = 0
+    for q, rows in found.items():
+        distance = np.sqrt(((x.astype(float) - x[q]) ** 2).sum(axis=1))
+        assert [n for n, _, _ in sorted(rows)] == list(range(1, 11))
+        assert all(abs(distance[i] - d) < 1e-9 for _, i, d in rows)
+        hits += len({i for _, i, _ in rows} & set(np.argsort(distance)[1:11].tolist()))
+    assert hits >= 0.9 * 10 * len(found)
+
+
 def test_odd_vectors(spark):
-    rows = [(1, None), (2, []), (3, [0.5, None]), (4, [float("nan"), 1.0]), (5, [0.5, 0.0]), (6, [0.5, 0.0])]
-    codes = binary_codes(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
-    assert {r.vec_id for r in codes.collect()} == {3, 4, 5, 6}
-    assert nearest_codes(codes, codes.filter("vec_id = 5")).filter("rank = 1").first().neighbour_id == 3
-    assert nearest_codes(codes.limit(0), codes).count() == nearest_codes(codes, codes.limit(0)).count() == 0
+    rows = [(1, None), (2, []), (3, [0.5, None]), (4, [float("nan"), 1.0]), (5, [0.5, 0.0]), (6, [0.5, 0.0]), (6, [0.5, 0.0]),
+            (7, [0.5]), (None, [0.5, 0.0]), (8, [float("inf"), 3.0])]
+    vectors = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, embedding array<float>, distance string")
+    found = nearest_vectors(vectors, vectors.filter("vec_id in (2, 5, 7) or vec_id is null")).orderBy("rank").collect()
+    assert [(r.query_id, r.neighbour_id) for r in found] == [(5, 3), (5, 6), (5, 4), (5, 8)]
+    assert [r.distance for r in found] == [0, 0, 1.25 ** 0.5, 9.25 ** 0.5]
+    assert nearest_vectors(vectors.limit(0), vectors).count() == nearest_vectors(vectors, vectors.limit(0)).count() == 0
 
 
 def test_null_and_repeated_ids(spark):

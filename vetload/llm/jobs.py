@@ -13,6 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vetload.llm import vector_search
 from vetload.llm.bpe import BpeCodec
 from vetload.llm.byte_bpe import ByteBpeCodec
 from vetload.llm.centroids import cluster_vectors, integer_vectors
@@ -27,7 +28,6 @@ from vetload.llm.simhash import near_duplicate_groups
 from vetload.llm.storage import write_and_read
 from vetload.llm.toxicity import score_toxicity, train_toxicity_model
 from vetload.llm.url_rules import judge_urls, mine_url_rules
-from vetload.llm.vector_search import binary_codes, nearest_codes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -106,9 +106,9 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten nearest vectors, by binary code, of every vector whose id is divisible by 20."""
-    codes = write_and_read(binary_codes(_table(spark, tables_dir, "embeddings")), "codes")
-    return nearest_codes(codes, codes.filter("vec_id % 20 = 0"))
+    """The ten nearest vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
 def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
