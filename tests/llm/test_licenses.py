@@ -11,9 +11,9 @@ def test_notices(spark):
     texts += [f"first line\n{t}\nlast line" for t in TEMPLATES.values()]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, license string")
     got = {r.doc_id: r for r in license_notices(df).collect()}
-    want = {5: "Apache-2.0", 6: "Apache-2.0", 7: "GPL-3.0", 8: "MIT"} | {9 + i: n for i, n in enumerate(TEMPLATES)}
+    want = {5: "Apache-2.0", 6: "Apache-2.0", 7: "GPL-2.0", 8: "MIT"} | {9 + i: n for i, n in enumerate(TEMPLATES)}
     assert {i: r.license for i, r in got.items()} == want
-    assert got[7].differences == ["3. -> 2."] and got[6].differences == [] and got[5].position == 7
+    assert got[7].differences == [] and got[6].differences == [] and got[5].position == 7
     assert license_notices(df.limit(0)).count() == 0
 
 
@@ -29,7 +29,8 @@ def test_reworded_notices_amid_text(spark):
     # made-up texts around public notices
     texts = {'Copyright A. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': ("Apache-2.0", []),
              "Released under the MIT Licence and more words after it": ("MIT", ["license. -> licence"]),
-             "This work is licensed under the GNU General Public License, version 2. Other text follows.": ("GPL-3.0", ["3. -> 2."]),
+             "This work is licensed under the GNU General Public License, version 2. Other text follows.": ("GPL-2.0", []),
+             "This work is licensed under the GNU General Public License, version 1. Other text follows.": ("GPL-2.0", ["2. -> 1."]),
              "Some words before it. Available under the MIT License. Other text follows.": ("MIT", ["released -> available"])}
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.license, r.differences) for r in license_notices(df).collect()}

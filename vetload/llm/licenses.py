@@ -1,8 +1,8 @@
 """License notices in texts, found by compressing candidate blocks with each template.
 
 A block that contains a notice shrinks more when the notice's wording is the compressor's
-dictionary. Every template that saves bytes is then confirmed word by word, and its
-differences are reported.
+dictionary. Templates that save bytes are placed in the block word by word. Where several
+fit the same words, the one that shrinks them most is reported, with its differences.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 #: Usual wordings of public license notices.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "MIT": "Released under the MIT License.",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                       "and associated documentation files, to deal in the Software without restriction.",
@@ -87,37 +91,46 @@ class _Template:
         self.most = int(MAX_DIFFERENT * len(self.words))
         self.primed = ZstdCompressor(level=3, dict_data=ZstdCompressionDict(" ".join(self.words).encode(), dict_type=DICT_TYPE_RAWCONTENT))
 
-    def notices(self, words: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """Changed words, first word, end and saved bytes of all that may be a notice; they may overlap."""
+    def saved(self, words: list[str]) -> int:
+        """By how many bytes the template shrinks the words."""
+        raw = " ".join(words).encode()
+        return len(self.plain.compress(raw)) - len(self.primed.compress(raw))
+
+    def places(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Changed words, end (negative) and first word of all that may be a notice; they may overlap."""
         for start, end in candidate_blocks(words, self.marked, len(self.words) + self.most):
             block = words[start:end]
             there = set(block)
-            if sum(w in there for w in self.words) < len(self.words) - self.most:
-                continue
-            raw = " ".join(block).encode()
-            saved = len(self.plain.compress(raw)) - len(self.primed.compress(raw))
-            if saved > 0:
+            if sum(w in there for w in self.words) >= len(self.words) - self.most and self.saved(block) > 0:
                 for changed, first, last in nearest_wording(self.words, block):
                     if changed <= self.most:
-                        yield changed, start + first, start + last, saved
+                        yield changed, -start - last, start + first
+
+
+def _apart(ranked: list[tuple]) -> Iterator[tuple]:
+    """Those that share no word with an earlier one; each ends with its end (negative), first word and template."""
+    taken: set[int] = set()
+    for one in ranked:
+        end, first, _ = one[-3:]
+        if taken.isdisjoint(range(first, -end)):
+            taken.update(range(first, -end))
+            yield one
 
 
 def notices_in(text: str, templates: list[_Template]) -> list[tuple[int, str, int, list[str]]]:
     """Position, license, saved bytes and differences of each notice, in order.
 
-    Where several templates fit the same words, the one that shares most with them counts.
+    Where several templates fit the same words, the one that saves most bytes counts, then
+    the one with fewest changed words.
     """
     found = list(WORD.finditer(text))
     words = [w[1].lower() for w in found]
-    fitting = [(2 * changed - len(t.words), changed, -end, first, t.name, saved, t)
-               for t in templates for changed, first, end, saved in t.notices(words)]
-    taken: set[int] = set()
+    fitting = [(-t.saved(words[first:-end]), changed, t.name, end, first, t)
+               for t in templates for changed, end, first, _ in _apart([(*place, t) for place in sorted(set(t.places(words)))])]
     out = []
-    for _, _, end, first, name, saved, template in sorted(fitting, key=lambda x: x[:6]):
-        if taken.isdisjoint(range(first, -end)):
-            taken.update(range(first, -end))
-            notice = text[found[first].start() : found[-end - 1].end()]
-            out.append((found[first].start(), name, saved, wording_differences(template.text, notice)))
+    for saved, _, name, end, first, template in _apart(sorted(fitting, key=lambda x: x[:5])):
+        notice = text[found[first].start() : found[-end - 1].end()]
+        out.append((found[first].start(), name, -saved, wording_differences(template.text, notice)))
     return sorted(out)
 
 
