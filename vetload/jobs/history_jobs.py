@@ -9,7 +9,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vetload.functions.datetime import drop_timezone
 from vetload.plans.history import (
+    CLINIC_ZONE,
     CREATION_MONTH,
     import_snapshot,
     merge_history,
@@ -54,3 +56,8 @@ def refreshed_workload_report(spark: SparkSession, tables_dir: str) -> DataFrame
     history = save_history(merge_history(older, newer), f"{folder}/merged")
     refreshed = refresh_report(read_snapshot(spark, before), history, touched_months(older, newer))
     return read_snapshot(spark, write_snapshot(refreshed, f"{folder}/reports", name="refreshed", skip_empty=False))
+
+
+def newer_snapshot_in_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newer snapshot, whose times are instants, with the clinics' local times instead."""
+    return drop_timezone(read_table(spark, tables_dir, "zoned_snapshot"), CLINIC_ZONE)

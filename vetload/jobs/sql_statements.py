@@ -554,6 +554,13 @@ FROM ranked WHERE rank <= 5"""
 NARROWED_DOCUMENTS_SQL = "SELECT * FROM doc_header"
 
 
+NEWER_SNAPSHOT_IN_LOCAL_TIME_SQL = """
+SELECT * REPLACE (DataCriacao AT TIME ZONE 'America/Sao_Paulo' AS DataCriacao,
+                  DataExecucao AT TIME ZONE 'America/Sao_Paulo' AS DataExecucao)
+FROM zoned_snapshot
+"""
+
+
 def statements_by_job() -> dict[str, str]:
     """Plain SQL by job name, for the jobs whose result plain SQL states."""
     return {
@@ -579,6 +586,7 @@ def statements_by_job() -> dict[str, str]:
         "snapshot_parsed_times": SNAPSHOT_PARSED_TIMES_SQL,
         "snapshot_workload_report": SNAPSHOT_CLASS_REPORT_SQL,
         "streamed_workload": SNAPSHOT_CLASS_REPORT_SQL,
+        "newer_snapshot_in_local_time": NEWER_SNAPSHOT_IN_LOCAL_TIME_SQL,
         "live_invoices": LIVE_INVOICES_SQL,
         "documents_in_window": DOCUMENTS_IN_WINDOW_SQL,
         "documents_between_dates": DOCUMENTS_BETWEEN_DATES_SQL,
