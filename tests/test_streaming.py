@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from helpers import bag
 from vetload.plans.extracts import sales_extract
@@ -11,7 +13,7 @@ from vetload.plans.prepare import prepare_sales
 from vetload.plans.reports import class_reports
 from vetload.sources.tables import SALES_TABLES, read_table, read_tables
 from vetload.streaming.incremental import read_incremental_snapshot, start_incremental_snapshot
-from vetload.streaming.workload_stream import read_latest_totals, start_workload_stream
+from vetload.streaming.workload_stream import read_latest_totals, start_workload_stream, write_totals
 
 AS_OF = dt.datetime(2027, 1, 1)
 
@@ -77,6 +79,16 @@ def test_streaming_report_with_restart_and_late_rows(spark, small_dir, scratch):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_saving_totals_keeps_a_task_for_each_state_partition(spark, scratch):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()
+    totals = spark.range(0, 40, 1, 20).selectExpr(
+        "'Imagem' Classificacao", "string(id) Centro", "2024 Ano", "1 Mes", "cast(0 as decimal(14,2)) Total_Horas")
+    write_totals(scratch)(totals.withColumn("Contagem", task()), 3)
+    saved = read_latest_totals(spark, scratch).collect()
+    assert sorted(int(r.Centro) for r in saved) == list(range(40))
+    assert len({r.Contagem for r in saved}) == 20
+
+
 def as_folder(spark, src_dir, dst_dir, name):
     """Write a table the way Spark does: a folder of part files."""
     spark.read.parquet(os.path.join(src_dir, f"{name}.parquet")).repartition(3).write.parquet(

@@ -23,6 +23,7 @@ from vetload.plans.prepare import prepare_sales
 from vetload.sources.tables import stream_table
 
 BATCH_PARTITION = "batch_id"
+TOTALS_FILES = 8  # of a batch, at most
 REPORT_COLUMNS = (CLASS, CENTRE, YEAR, MONTH, PERIOD, COUNT, HOURS_TOTAL)
 
 
@@ -37,10 +38,12 @@ def running_totals(snapshot_rows: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(HOURS), F.lit(0)).cast("decimal(14,2)").alias(HOURS_TOTAL)))
 
 
-def _write_totals(output_path: str):
+def write_totals(output_path: str):
+    """The ``foreachBatch`` function that saves the complete table of one batch."""
     def write(totals: DataFrame, batch_id: int) -> None:
         (totals.select(CLASS, CENTRE, YEAR, MONTH, period_label(YEAR, MONTH).alias(PERIOD), COUNT, HOURS_TOTAL)
-         .coalesce(1)
+         # a shuffle, as coalesce would run all state partitions in its few tasks
+         .repartition(TOTALS_FILES, CENTRE, YEAR, MONTH)
          .write.mode("overwrite").option("compression", "snappy")
          .parquet(f"{output_path.rstrip('/')}/{BATCH_PARTITION}={batch_id}"))
     return write
@@ -53,7 +56,7 @@ def start_workload_stream(spark: SparkSession, tables_dir: str, output_path: str
     rows = stream_table(spark, tables_dir, "invoice_snapshot", max_files_per_trigger)
     writer = (running_totals(rows).writeStream
               .outputMode("complete")
-              .foreachBatch(_write_totals(output_path))
+              .foreachBatch(write_totals(output_path))
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
