@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from vetload.llm.bpe import BpeCodec, Vocabulary
@@ -55,6 +56,16 @@ def test_same_as_library(spark, max_words):
         assert r.n_tokens == len(want)
 
 
+def test_lexicon_holds_all_words_of_one_token(spark):
+    library = Tokenizer.from_file(word_tokenizer())
+    words = [t.removesuffix("</w>") for t in library.get_vocab() if t.endswith("</w>") and t.isascii()]
+    no_documents = spark.createDataFrame([], "doc_id long, text string")
+    lexicon = Lexicon(SparkFiles.get(BpeCodec(spark, word_tokenizer(), no_documents).lexicon_name))
+    assert len(words) > 30_000
+    assert [w for w in words if lexicon.get(w.encode()) is None] == []
+    assert lexicon.get(b"the") == library.get_vocab()["the</w>"].to_bytes(4, "little")
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     codec = BpeCodec(spark, word_tokenizer(), df)
