@@ -67,7 +67,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place all documents in sequences of 4096 tokens."""
-    return packed_documents(BpeCodec(spark, word_tokenizer(), docs).encode(docs))
+    return packed_documents(BpeCodec(spark, word_tokenizer()).encode(docs))
 
 
 STAGES = [

@@ -44,3 +44,11 @@ def test_shared_passages_of_over_fifty_words_go(spark, small_dir):
     kept = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, small_dir).collect()}
     assert "bird" not in kept[0].text + kept[1].text and "oak58" in kept[0].text and "elm00" in kept[0].text
     assert [kept[2].text, kept[3].text] == texts[2:] and kept[0].n_chars == len(kept[0].text)
+
+
+def test_packing_takes_no_sample(spark, monkeypatch):
+    # made-up documents
+    docs = spark.createDataFrame([(i, f"tree {i} " * 9) for i in range(30)], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "sample", None)
+    packed = corpus_pipeline.pack_documents(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(30))
