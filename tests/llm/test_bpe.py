@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
+from vetload.llm import bpe
 from vetload.llm.bpe import BpeCodec, Vocabulary
 from vetload.llm.jobs import token_round_trip, word_tokenizer
 from vetload.llm.lexicon import Lexicon, compile_lexicon
@@ -56,6 +58,36 @@ def test_same_as_library(spark, max_words):
         assert r.n_tokens == len(want)
 
 
+def test_repeated_words_are_looked_up_once(scratch):
+    class Counting(dict):
+        lookups = 0
+
+        def get(self, key):
+            self.lookups += 1
+            return super().get(key)
+
+    path = os.path.join(scratch, "no_words")
+    with open(path, "wb") as file:
+        file.write(compile_lexicon({}))
+    encoder = bpe._Encoder(Vocabulary(word_tokenizer()), Lexicon(path))
+    encoder.chunks = Counting()
+    ids = encoder.encode(pa.array(["the cat and the dog " * 50, "", "the dog"] * 20)).to_pylist()
+    assert encoder.chunks.lookups <= 5  # four words, and what is left at a text's end
+    library = Tokenizer.from_file(word_tokenizer())
+    assert ids[2] == b"".join(i.to_bytes(4, "little") for i in library.encode("the dog", add_special_tokens=False).ids)
+    assert ids == ids[:3] * 20 and ids[1] == b""
+
+
+def test_groups_keep_all_texts_in_order(monkeypatch):
+    monkeypatch.setattr(bpe, "GROUP_BYTES", 10)
+    texts = ["", "abc", "é" * 40, "", "abcd", "abcd", "abcd", "", "x"]
+    for some in (texts, texts[:1], []):
+        groups = [g.to_pylist() for g in bpe._groups(pa.array(some, pa.string()))]
+        assert [t for g in groups for t in g] == some
+        assert all(groups)
+    assert len(list(bpe._groups(pa.array(texts)))) > 2
+
+
 def test_lexicon_holds_all_words_of_one_token(spark):
     library = Tokenizer.from_file(word_tokenizer())
     words = [t.removesuffix("</w>") for t in library.get_vocab() if t.endswith("</w>") and t.isascii()]
