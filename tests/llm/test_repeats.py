@@ -1,10 +1,12 @@
 """Cut texts equal those of a search through every passage of the corpus."""
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+from vetload.llm.jobs import repeated_text_removed
 from vetload.llm.repeats import without_repeats
 
 
@@ -55,3 +57,17 @@ def test_repeated_ids_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a" * 500), (1, "b" * 400), (1, "b" * 400), (None, "c")], "doc_id long, text string")
     assert sorted(r.n_removed for r in without_repeats(df).collect()) == [0, 400, 400, 500]
     assert without_repeats(df.limit(0)).count() == 0
+
+
+def test_job_returns_the_text_that_is_left(spark, scratch):
+    # made-up texts for the test; in the third and fourth, the cut ends inside the last letter
+    shared = "".join(random.Random(5).choices("abcdefgh ", k=450))
+    texts = ["Before. " + shared + " After.", "\u00e9" + shared,
+             "\u00e8" + shared + "\u00e9", "\u00f3" + shared + "\u00e8", "Left alone: \ufffd\u00e9", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in repeated_text_removed(spark, scratch).collect()}
+    for i, (n_bytes, n_removed, n_spans, kept) in enumerate(cut_slowly(texts)):
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (n_bytes, n_removed, n_spans)
+        assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+        assert got[i].text == kept.decode(errors="replace")
+    assert got[0].text == "Before.  After." and "\ufffd" in got[2].text
